@@ -334,3 +334,155 @@ def search_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every logged search answered from the tier it asked for, or a miss."""
     return trends.search_trends(_searches(spark, tables_dir), _day_cache(spark, tables_dir),
                                 _week_hourly(spark, tables_dir), _history_hourly(spark, tables_dir))
+
+
+# --- tiers, reports and exports ---------------------------------------------------
+
+def _layout(spark: SparkSession, purpose: str):
+    from hashpulse.plans.tiers import TierLayout
+    from hashpulse.sources.tables import new_work_dir
+    return TierLayout(new_work_dir(spark, purpose))
+
+
+def load_history_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the history tier (one run per archive, gzip) and read the stored rows back."""
+    from hashpulse.plans import tiers as t
+    layout = _layout(spark, "history-tier")
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(DEFAULT_AS_OF),
+                 utc_literal(DEFAULT_AS_OF), tiers=("history",))
+    return t.read_runs(spark, layout.history)
+
+
+def load_week_tier(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the seven-day tier before ``as_of`` (uncompressed, by day) and read it back."""
+    from hashpulse.plans import tiers as t
+    layout = _layout(spark, "week-tier")
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
+                 tiers=("week",))
+    return t.read_week_runs(spark, layout.week)
+
+
+def load_day_tier(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
+                  written_at: str | None = None) -> DataFrame:
+    """Load the one-day cache entries at ``as_of`` and read the current entries back."""
+    from hashpulse.plans import tiers as t
+    layout = _layout(spark, "day-tier")
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of),
+                 utc_literal(written_at or as_of), tiers=("day",))
+    return t.read_day(spark, layout.day)
+
+
+def load_tiers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load all three tiers in one pass and return their reader-visible contents."""
+    from hashpulse.plans import tiers as t
+    layout = _layout(spark, "tiers")
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of))
+    return t.tier_contents(spark, layout)
+
+
+def rejected_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clean posts whose time does not read, written to a quarantine table and read back."""
+    from hashpulse.sources.report import read_report, write_report
+    from hashpulse.sources.tables import new_work_dir
+    from hashpulse.sources.schema import CLEAN_POST_DDL
+    path = new_work_dir(spark, "rejected") + "/rejected"
+    write_report(posts.rejected_posts(posts.distinct_posts(_tweets(spark, tables_dir))), path)
+    return read_report(spark, path, f"{CLEAN_POST_DDL}, reason string")
+
+
+def tweet_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each keyword's labelled, time-ordered series, written as a Parquet report and read back."""
+    return parquet_report(spark, tables_dir, rewrites=1)
+
+
+def parquet_report(spark: SparkSession, tables_dir: str, rewrites: int = 2) -> DataFrame:
+    """The labelled series report written (and rewritten) in overwrite mode, read back."""
+    from hashpulse.sources.report import read_report, write_report
+    from hashpulse.sources.tables import new_work_dir
+    path = new_work_dir(spark, "report") + "/series"
+    series = posts.labelled_series(_hourly(spark, tables_dir))
+    for _ in range(rewrites):
+        write_report(series, path)
+    return read_report(spark, path)
+
+
+def history_upsert(spark: SparkSession, tables_dir: str, run_id: str = "posts") -> DataFrame:
+    """Stored history documents plus a new run of all posts, upserted (replays included)."""
+    from hashpulse.plans import tiers as t
+    layout = _layout(spark, "history-upsert")
+    t.write_history(_history_hourly(spark, tables_dir).withColumn("batch_id", F.lit("stored")),
+                    layout.history)
+    new_run = _hourly(spark, tables_dir).withColumn("batch_id", F.lit(run_id))
+    for _ in range(2):
+        t.write_history(new_run, layout.history)
+    return t.summed(t.read_runs(spark, layout.history))
+
+
+def week_upsert(spark: SparkSession, tables_dir: str, run_id: str = "posts",
+                as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Stored week buckets plus a new run's last seven days, upserted (replays included)."""
+    from hashpulse.plans import tiers as t
+    layout = _layout(spark, "week-upsert")
+    cut = ntz_literal(as_of)
+    t.write_week(_week_hourly(spark, tables_dir).withColumn("batch_id", F.lit("stored")),
+                 layout.week, cut)
+    new_run = _hourly(spark, tables_dir).withColumn("batch_id", F.lit(run_id))
+    for _ in range(2):
+        t.write_week(new_run, layout.week, cut)
+    return t.summed(t.read_week_runs(spark, layout.week))
+
+
+def day_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The stored cache refreshed by a new load: new keys take the new entry, others keep theirs."""
+    from hashpulse.plans import tiers as t
+    layout = _layout(spark, "day-snapshot")
+    old = stored.latest_entries(_day_cache(spark, tables_dir)).withColumnRenamed("key", "keyword")
+    t.write_day(old, layout.day, t.next_load_seq(spark, layout.day))
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
+                 tiers=("day",))
+    return t.read_day(spark, layout.day).withColumnRenamed("keyword", "key")
+
+
+def tier_compression(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """The codec found in each stored tier's files and the number of rows read back."""
+    from hashpulse.plans import tiers as t
+    from hashpulse.sources.codecs import table_codec
+    layout = _layout(spark, "compression")
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
+                 tiers=("history", "week"))
+    result = None
+    for name, table in (("history", t.read_runs(spark, layout.history)),
+                        ("week", t.read_week_runs(spark, layout.week))):
+        rows = table.agg(F.count(F.lit(1)).alias("rows"))
+        part = table_codec(spark, table).crossJoin(rows).select(
+            F.lit(name).alias("tier"), "codec", "rows")
+        result = part if result is None else result.unionByName(part)
+    return result
+
+
+def week_retention(spark: SparkSession, tables_dir: str, as_of: str = "2022-12-02 00:00") -> DataFrame:
+    """Rewrite the stored week tier without rows older than seven days before ``as_of``."""
+    from hashpulse.plans import tiers as t
+    layout = _layout(spark, "retention")
+    source = _week_hourly(spark, tables_dir).withColumn("batch_id", F.lit("stored"))
+    t._write_partitioned(source.withColumn("day", F.to_date("hour_ts")), layout.week,
+                         ["day", "batch_id"], t.WEEK_CODEC, ["keyword", "hour_ts"])
+    kept_path = layout.root + "/week-retained"
+    t.retain_week(spark, layout.week, kept_path, ntz_literal(as_of))
+    return t.summed(t.read_week_runs(spark, kept_path))
+
+
+def keyed_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Send each day-tier entry to a key-value store from the executors; read what arrived."""
+    import functools
+    from hashpulse.plans import tiers as t
+    from hashpulse.sources.export import DirectoryStore, export_keyed
+    layout = _layout(spark, "export")
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
+                 tiers=("day",))
+    records = t.read_day(spark, layout.day).select(F.col("keyword").alias("key"),
+                                                   F.col("payload").alias("value"))
+    store_root = layout.root + "/store"
+    export_keyed(records, functools.partial(DirectoryStore, store_root),
+                 ttl_seconds=t.ENTRY_TTL_SECONDS)
+    return DirectoryStore.read(spark, store_root)

@@ -439,3 +439,157 @@ SELECT s.search_id, s.keyword, s.horizon, a.points IS NOT NULL AS found, a.point
        CASE WHEN a.points IS NULL THEN NULL ELSE coalesce(a.last_n >= a.base_n, false) END AS holding
 FROM searches s LEFT JOIN answers a ON a.search_id = s.search_id
 """
+
+# --- nested outputs (compared in the test suite) -------------------------------------
+
+NESTED_PROJECTION_SQL = """
+SELECT id, created_at, lang, entities.hashtags AS hashtags FROM tweets
+"""
+
+LANGUAGE_FILTER_SQL = """
+SELECT id, created_at, lang, entities.hashtags AS hashtags FROM tweets WHERE lang = 'en'
+"""
+
+HAS_HASHTAGS_SQL = """
+SELECT id, created_at, lang, entities.hashtags AS hashtags FROM tweets
+WHERE len(entities.hashtags) > 0
+"""
+
+DISTINCT_POSTS_SQL = f"""
+WITH {_CLEAN}
+SELECT * FROM clean
+"""
+
+SQL_VIEW_SQL = DISTINCT_POSTS_SQL
+
+KEYWORD_SERIES_SQL = f"""
+WITH {_POSTS_TO_HOURLY}
+SELECT keyword, count(*)::BIGINT AS points,
+       list({{'hour_ts': hour_ts, 'n': n}} ORDER BY hour_ts) AS series
+FROM hourly GROUP BY keyword
+"""
+
+TWEET_SERIES_SQL = f"""
+WITH {_POSTS_TO_HOURLY}
+SELECT keyword, list({{'time': {_label('hour_ts')}, 'count': n}} ORDER BY hour_ts) AS occurances
+FROM hourly GROUP BY keyword
+"""
+
+PARQUET_REPORT_SQL = TWEET_SERIES_SQL
+
+DAY_BUCKETS_SQL = f"""
+WITH {_POSTS_TO_HOURLY}
+SELECT keyword || '-----' || strftime(hour_ts::DATE, '%Y-%-m-%-d') AS bucket_key, keyword,
+       hour_ts::DATE AS day, strftime(hour_ts::DATE, '%Y-%-m-%-d') AS day_label,
+       map_from_entries(list({{'k': hour(hour_ts)::VARCHAR || ':00', 'v': n}} ORDER BY hour_ts)) AS hours
+FROM hourly GROUP BY keyword, hour_ts::DATE
+"""
+
+REJECTED_TWEETS_SQL = f"""
+WITH {_CLEAN}
+SELECT id, created_at, lang, hashtags,
+       CASE WHEN created_at IS NULL THEN 'null_time' ELSE 'bad_time' END AS reason
+FROM clean WHERE {_parsed('created_at')} IS NULL
+"""
+
+# --- tiers ----------------------------------------------------------------------------------
+
+_RUN_COUNTS = f"""run_clean AS (
+  SELECT DISTINCT split_part(source_file, '/', 1) AS batch_id, id, created_at, lang,
+         entities.hashtags AS hashtags
+  FROM tweets WHERE lang = 'en' AND len(entities.hashtags) > 0),
+run_mentions AS (
+  SELECT batch_id, tag.text AS keyword, date_trunc('hour', {_parsed('created_at')}) AS hour_ts
+  FROM (SELECT batch_id, created_at, unnest(hashtags) AS tag FROM run_clean)
+  WHERE tag.text IS NOT NULL AND {_parsed('created_at')} IS NOT NULL),
+runs_hourly AS (
+  SELECT batch_id, keyword, hour_ts, count(*)::BIGINT AS n FROM run_mentions
+  GROUP BY batch_id, keyword, hour_ts)"""
+
+_IN_WEEK = f"hour_ts >= {_AS_OF} - INTERVAL 7 DAY AND hour_ts < {_AS_OF}"
+_IN_DAY = f"hour_ts >= {_AS_OF} - INTERVAL 1 DAY AND hour_ts < {_AS_OF}"
+
+LOAD_HISTORY_TIER_SQL = f"""
+WITH {_RUN_COUNTS}
+SELECT batch_id, keyword, hour_ts, n FROM runs_hourly
+"""
+
+LOAD_WEEK_TIER_SQL = f"""
+WITH {_RUN_COUNTS}
+SELECT batch_id, keyword, hour_ts, n FROM runs_hourly WHERE {_IN_WEEK}
+"""
+
+RESUME_INTERRUPTED_LOAD_SQL = f"""
+WITH {_RUN_COUNTS}
+SELECT keyword, hour_ts, sum(n)::BIGINT AS n FROM runs_hourly GROUP BY keyword, hour_ts
+"""
+
+LOAD_TIERS_SQL = f"""
+WITH {_RUN_COUNTS},
+{_POSTS_TO_HOURLY}
+SELECT 'history' AS tier, keyword, hour_ts, sum(n)::BIGINT AS n FROM runs_hourly
+GROUP BY keyword, hour_ts
+UNION ALL
+SELECT 'week', keyword, hour_ts, sum(n)::BIGINT FROM runs_hourly WHERE {_IN_WEEK}
+GROUP BY keyword, hour_ts
+UNION ALL
+SELECT 'day', keyword, hour_ts, n FROM hourly WHERE {_IN_DAY}
+"""
+
+TIER_COMPRESSION_SQL = f"""
+WITH {_RUN_COUNTS}
+SELECT 'history' AS tier, 'gzip' AS codec, count(*)::BIGINT AS "rows" FROM runs_hourly
+UNION ALL
+SELECT 'week', 'uncompressed', count(*)::BIGINT FROM runs_hourly WHERE {_IN_WEEK}
+"""
+
+_DAY_LOAD = f"""{_POSTS_TO_HOURLY},
+day_entries AS (
+  SELECT keyword,
+         '{{' || string_agg('"' || {_label('hour_ts')} || '":' || n::VARCHAR, ','
+                            ORDER BY hour_ts) || '}}' AS payload,
+         TIMESTAMP '2022-11-30 00:00:00' AS written_at,
+         TIMESTAMP '2022-11-30 00:00:00' + INTERVAL 1 DAY AS expires_at
+  FROM hourly WHERE {_IN_DAY} GROUP BY keyword)"""
+
+LOAD_DAY_TIER_SQL = f"""
+WITH {_DAY_LOAD}
+SELECT keyword, payload, written_at, expires_at FROM day_entries
+"""
+
+KEYED_EXPORT_SQL = f"""
+WITH {_DAY_LOAD}
+SELECT keyword AS key, payload AS value, 86400::BIGINT AS ttl_seconds FROM day_entries
+"""
+
+DAY_SNAPSHOT_SQL = f"""
+WITH {_DAY_LOAD},
+old AS (
+  SELECT key, payload, timezone('UTC', written_at) AS written_at,
+         timezone('UTC', expires_at) AS expires_at FROM day_cache
+  QUALIFY row_number() OVER (PARTITION BY key ORDER BY written_at DESC, payload DESC) = 1)
+SELECT keyword AS key, payload, written_at, expires_at FROM day_entries
+UNION ALL
+SELECT * FROM old WHERE key NOT IN (SELECT keyword FROM day_entries)
+"""
+
+HISTORY_UPSERT_SQL = f"""
+WITH {_HISTORY},
+{_POSTS_TO_HOURLY},
+both_sides AS (SELECT keyword, hour_ts, n FROM history UNION ALL SELECT keyword, hour_ts, n FROM hourly)
+SELECT keyword, hour_ts, sum(n)::BIGINT AS n FROM both_sides GROUP BY keyword, hour_ts
+"""
+
+WEEK_UPSERT_SQL = f"""
+WITH {_WEEK},
+{_POSTS_TO_HOURLY},
+both_sides AS (SELECT keyword, hour_ts, n FROM week WHERE {_IN_WEEK}
+               UNION ALL SELECT keyword, hour_ts, n FROM hourly WHERE {_IN_WEEK})
+SELECT keyword, hour_ts, sum(n)::BIGINT AS n FROM both_sides GROUP BY keyword, hour_ts
+"""
+
+WEEK_RETENTION_SQL = f"""
+WITH {_WEEK}
+SELECT keyword, hour_ts, n FROM week
+WHERE hour_ts >= TIMESTAMP '2022-12-02 00:00:00' - INTERVAL 7 DAY
+"""

@@ -40,17 +40,17 @@ def canon(value):
         return value.isoformat()
     if isinstance(value, (datetime.date, datetime.time)):
         return value.isoformat()
-    if isinstance(value, dict):
-        return tuple(sorted((canon(k), canon(v)) for k, v in value.items()))
     if hasattr(value, "asDict"):
-        return tuple(canon(v) for v in value)
+        value = value.asDict()
+    if isinstance(value, dict):
+        return tuple(sorted(((canon(k), canon(v)) for k, v in value.items()), key=repr))
     if isinstance(value, (list, tuple)):
         return tuple(canon(v) for v in value)
     return value
 
 
 def spark_rows(df) -> collections.Counter:
-    return collections.Counter(tuple(canon(v) for v in row) for row in df.collect())
+    return collections.Counter(tuple(canon(v) for v in tuple(row)) for row in df.collect())
 
 
 def duck_rows(con, sql: str) -> collections.Counter:

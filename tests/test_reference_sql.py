@@ -47,6 +47,26 @@ CASES = {
     "week_regex_lookup": (catalog.week_regex_lookup, ref.WEEK_REGEX_LOOKUP_SQL),
     "missing_keywords": (catalog.missing_keywords, ref.MISSING_KEYWORDS_SQL),
     "search_trends": (catalog.search_trends, ref.SEARCH_TRENDS_SQL),
+    "nested_projection": (catalog.nested_projection, ref.NESTED_PROJECTION_SQL),
+    "language_filter": (catalog.language_filter, ref.LANGUAGE_FILTER_SQL),
+    "has_hashtags": (catalog.has_hashtags, ref.HAS_HASHTAGS_SQL),
+    "distinct_posts": (catalog.distinct_posts, ref.DISTINCT_POSTS_SQL),
+    "sql_view": (catalog.sql_view, ref.SQL_VIEW_SQL),
+    "keyword_series": (catalog.keyword_series, ref.KEYWORD_SERIES_SQL),
+    "tweet_series": (catalog.tweet_series, ref.TWEET_SERIES_SQL),
+    "parquet_report": (catalog.parquet_report, ref.PARQUET_REPORT_SQL),
+    "day_buckets": (catalog.day_buckets, ref.DAY_BUCKETS_SQL),
+    "rejected_tweets": (catalog.rejected_tweets, ref.REJECTED_TWEETS_SQL),
+    "load_history_tier": (catalog.load_history_tier, ref.LOAD_HISTORY_TIER_SQL),
+    "load_week_tier": (catalog.load_week_tier, ref.LOAD_WEEK_TIER_SQL),
+    "load_tiers": (catalog.load_tiers, ref.LOAD_TIERS_SQL),
+    "tier_compression": (catalog.tier_compression, ref.TIER_COMPRESSION_SQL),
+    "load_day_tier": (catalog.load_day_tier, ref.LOAD_DAY_TIER_SQL),
+    "keyed_export": (catalog.keyed_export, ref.KEYED_EXPORT_SQL),
+    "day_snapshot": (catalog.day_snapshot, ref.DAY_SNAPSHOT_SQL),
+    "history_upsert": (catalog.history_upsert, ref.HISTORY_UPSERT_SQL),
+    "week_upsert": (catalog.week_upsert, ref.WEEK_UPSERT_SQL),
+    "week_retention": (catalog.week_retention, ref.WEEK_RETENTION_SQL),
 }
 
 
