@@ -16,7 +16,9 @@ from hashpulse.functions.time import HOUR_LABEL_FORMAT, MONTHS, POST_TIME_PATTER
 TWEET_TIME_SQL = f"""
 CREATE OR REPLACE TEMPORARY FUNCTION tweet_time(created_at STRING)
 RETURNS STRING
-RETURN CASE WHEN created_at RLIKE '{POST_TIME_PATTERN}' THEN date_format(
+RETURN CASE WHEN created_at RLIKE '{POST_TIME_PATTERN}'
+  AND try_cast(substring(created_at, 15, 2) AS INT) <= 59
+  AND try_cast(substring(created_at, 18, 2) AS INT) <= 59 THEN date_format(
   try_make_timestamp_ntz(
     try_cast(substring(created_at, 27, 4) AS INT),
     CAST((instr('{MONTHS}', substring(created_at, 5, 3)) + 2) DIV 3 AS INT),

@@ -46,24 +46,28 @@ def _post_month(c: Column) -> Column:
     return ((F.instr(F.lit(MONTHS), F.substring(c, 5, 3)) + 2) / 3).cast("int")
 
 
+def _post_time(c: Column, with_minutes: bool) -> Column:
+    minute, second = _post_field(c, 15, 2), _post_field(c, 18, 2)
+    ts = F.try_make_timestamp_ntz(
+        _post_field(c, 27, 4), _post_month(c), _post_field(c, 9, 2), _post_field(c, 12, 2),
+        minute if with_minutes else F.lit(0), second if with_minutes else F.lit(0))
+    well_formed = c.rlike(POST_TIME_PATTERN) & (minute <= 59) & (second <= 59)
+    return F.when(well_formed, ts)
+
+
 def parse_created_at(c: Column | str) -> Column:
     """Wall-clock ``timestamp_ntz`` of a post time, NULL when malformed.
 
     The fields sit at fixed positions once the text matches
-    ``POST_TIME_PATTERN``; impossible dates (``Feb 30``, hour 24) give NULL.
+    ``POST_TIME_PATTERN``; impossible dates and times (``Feb 30``, hour 24,
+    second 60) give NULL.
     """
-    c = as_column(c)
-    ts = F.try_make_timestamp_ntz(
-        _post_field(c, 27, 4), _post_month(c), _post_field(c, 9, 2),
-        _post_field(c, 12, 2), _post_field(c, 15, 2), _post_field(c, 18, 2))
-    return F.when(c.rlike(POST_TIME_PATTERN), ts)
+    return _post_time(as_column(c), with_minutes=True)
 
 
 def post_hour(c: Column | str) -> Column:
     """The post time floored to the hour, NULL when malformed."""
-    ts = parse_created_at(c)
-    return F.try_make_timestamp_ntz(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.lit(0), F.lit(0))
+    return _post_time(as_column(c), with_minutes=False)
 
 
 def hour_label(ts: Column | str) -> Column:
