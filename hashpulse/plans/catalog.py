@@ -486,3 +486,38 @@ def keyed_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_O
     export_keyed(records, functools.partial(DirectoryStore, store_root),
                  ttl_seconds=t.ENTRY_TTL_SECONDS)
     return DirectoryStore.read(spark, store_root)
+
+
+# --- operations reports -------------------------------------------------------------
+
+def tier_freshness(spark: SparkSession, tables_dir: str,
+                   as_of: str = DEFAULT_CACHE_AS_OF) -> DataFrame:
+    """Per stored tier: keywords held, oldest and newest hour, to spot stalled loads.
+
+    The day tier counts the entries live at ``as_of`` (UTC).
+    """
+    def summary(name: str, hourly: DataFrame) -> DataFrame:
+        return hourly.agg(F.count_distinct("keyword").alias("keywords"),
+                          F.min("hour_ts").alias("oldest_hour"),
+                          F.max("hour_ts").alias("newest_hour")).select(
+            F.lit(name).alias("tier"), "keywords", "oldest_hour", "newest_hour")
+    return (summary("history", _history_hourly(spark, tables_dir))
+            .unionByName(summary("week", _week_hourly(spark, tables_dir)))
+            .unionByName(summary("day", day_cache_current(spark, tables_dir, as_of))))
+
+
+def late_arrival_profile(spark: SparkSession, tables_dir: str, late_hours: int = 2) -> DataFrame:
+    """Per archive: clean posts, how many arrived ``late_hours`` or more after their hour
+    ended, and the late share, to tune the streaming lateness rule."""
+    from hashpulse.functions.time import ntz_micros
+    from hashpulse.plans.tiers import archive_of
+    tweets = _tweets(spark, tables_dir).withColumn("archive", archive_of("source_file"))
+    clean = posts.clean_posts(tweets, keep=("archive", "received_at")).select(
+        "archive", "received_at", post_hour("created_at").alias("hour_ts"))
+    limit_us = (late_hours + 1) * 3600 * 1_000_000
+    late = F.unix_micros("received_at") >= ntz_micros("hour_ts") + F.lit(limit_us)
+    return (clean.where(F.col("hour_ts").isNotNull())
+            .groupBy("archive")
+            .agg(F.count(F.lit(1)).alias("posts"),
+                 F.count(F.when(late, 1)).alias("late_posts"))
+            .withColumn("late_share", F.round(F.col("late_posts") / F.col("posts"), 6)))

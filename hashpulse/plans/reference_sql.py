@@ -593,3 +593,30 @@ WITH {_WEEK}
 SELECT keyword, hour_ts, n FROM week
 WHERE hour_ts >= TIMESTAMP '2022-12-02 00:00:00' - INTERVAL 7 DAY
 """
+
+# --- operations reports ------------------------------------------------------------------
+
+TIER_FRESHNESS_SQL = f"""
+WITH {_HISTORY},
+{_WEEK},
+{_CURRENT}
+SELECT 'history' AS tier, count(DISTINCT keyword)::BIGINT AS keywords,
+       min(hour_ts) AS oldest_hour, max(hour_ts) AS newest_hour FROM history
+UNION ALL
+SELECT 'week', count(DISTINCT keyword)::BIGINT, min(hour_ts), max(hour_ts) FROM week
+UNION ALL
+SELECT 'day', count(DISTINCT keyword)::BIGINT, min(hour_ts), max(hour_ts) FROM current
+"""
+
+LATE_ARRIVAL_PROFILE_SQL = f"""
+WITH c AS (
+  SELECT split_part(source_file, '/', 1) AS archive, received_at,
+         date_trunc('hour', {_parsed('created_at')}) AS hour_ts
+  FROM tweets WHERE lang = 'en' AND len(entities.hashtags) > 0)
+SELECT archive, count(*)::BIGINT AS posts,
+       count(*) FILTER (WHERE timezone('UTC', received_at) >= hour_ts + INTERVAL 3 HOUR)::BIGINT
+         AS late_posts,
+       round(count(*) FILTER (WHERE timezone('UTC', received_at) >= hour_ts + INTERVAL 3 HOUR)
+             / count(*), 6) AS late_share
+FROM c WHERE hour_ts IS NOT NULL GROUP BY archive
+"""

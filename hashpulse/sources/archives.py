@@ -16,6 +16,7 @@ fatal, and lines that are not JSON objects go to quarantine.
 from __future__ import annotations
 
 import bz2
+import io
 import tarfile
 
 import pandas as pd
@@ -38,45 +39,68 @@ def manifest_archives(manifest: DataFrame, column: str = "entry") -> DataFrame:
             .distinct())
 
 
-def _unpack_archives(root: str, batch_rows: int):
-    """Per-partition function: stream every archive of the batch into line rows."""
-    def run(batches):
-        import pyarrow.fs as pafs
-        rows: list[tuple] = []
+MEMBER_DDL = "kind string, archive string, member string, offset bigint, size bigint"
 
-        def flush():
-            frame = pd.DataFrame(rows, columns=["kind", "archive", "member", "line_no", "line"])
-            rows.clear()
-            return frame
 
+def _open(root: str, archive: str):
+    import pyarrow.fs as pafs
+    uri = f"{root.rstrip('/')}/{archive}"
+    fs, path = pafs.FileSystem.from_uri(uri if "://" in uri else f"file://{uri}")
+    return fs.open_input_file(path)
+
+
+def _list_members(root: str):
+    """Per-partition function: the ``.json.bz2`` members of each archive.
+
+    Only tar headers are read; member data is skipped by seeking, so the
+    listing costs a few bytes per member however large the archive.
+    """
+    def run(batches):
         for pdf in batches:
+            rows = []
             for archive in pdf["archive"]:
-                uri = f"{root.rstrip('/')}/{archive}"
                 try:
-                    fs, path = pafs.FileSystem.from_uri(uri if "://" in uri else f"file://{uri}")
-                    handle = fs.open_input_file(path)
+                    handle = _open(root, archive)
                 except (FileNotFoundError, OSError):
                     rows.append(("missing_archive", archive, None, None, None))
                     continue
                 with handle, tarfile.open(fileobj=handle, mode="r:") as tar:
                     for info in tar:
-                        if not info.isfile() or not info.name.endswith(MEMBER_SUFFIX):
-                            continue
-                        member = f"{archive}/{info.name}"
-                        if info.size == 0:
-                            continue
-                        try:
-                            with bz2.BZ2File(tar.extractfile(info)) as lines:
-                                for number, raw in enumerate(lines, start=1):
-                                    text = raw[:-1] if raw.endswith(b"\n") else raw
-                                    rows.append(("line", archive, member, number,
-                                                 text.decode("utf-8", errors="replace")))
-                                    if len(rows) >= batch_rows:
-                                        yield flush()
-                        except (OSError, EOFError, ValueError):
-                            rows.append(("unreadable_member", archive, member, None, None))
-                if len(rows) >= batch_rows:
-                    yield flush()
+                        if info.isfile() and info.name.endswith(MEMBER_SUFFIX) and info.size > 0:
+                            rows.append(("member", archive, f"{archive}/{info.name}",
+                                         info.offset_data, info.size))
+            yield pd.DataFrame(rows, columns=["kind", "archive", "member", "offset", "size"])
+    return run
+
+
+def _read_members(root: str, batch_rows: int):
+    """Per-partition function: decompress the given members into line rows."""
+    def run(batches):
+        rows: list[tuple] = []
+
+        def flush():
+            frame = pd.DataFrame(rows, columns=["kind", "archive", "member", "line_no", "line"])
+            rows.clear()
+            return frame
+
+        for pdf in batches:
+            for item in pdf.itertuples(index=False):
+                if item.kind != "member":
+                    rows.append((item.kind, item.archive, None, None, None))
+                    continue
+                try:
+                    with _open(root, item.archive) as handle:
+                        handle.seek(int(item.offset))
+                        compressed = handle.read(int(item.size))
+                    with bz2.BZ2File(io.BytesIO(compressed)) as lines:
+                        for number, raw in enumerate(lines, start=1):
+                            text = raw[:-1] if raw.endswith(b"\n") else raw
+                            rows.append(("line", item.archive, item.member, number,
+                                         text.decode("utf-8", errors="replace")))
+                            if len(rows) >= batch_rows:
+                                yield flush()
+                except (OSError, EOFError, ValueError):
+                    rows.append(("unreadable_member", item.archive, item.member, None, None))
         if rows:
             yield flush()
     return run
@@ -88,12 +112,21 @@ def unpack_archives(archives: DataFrame, root: str, batch_rows: int = BATCH_ROWS
     ``kind`` is ``line`` for each line of each ``.json.bz2`` member (empty
     and cut-short lines included, text unchanged), ``missing_archive`` for
     a name with no file, ``unreadable_member`` for a member that does not
-    decompress.  The archives are range-partitioned by name into as many
-    partitions as there are archives, so each task unpacks one archive.
+    decompress.
+
+    Two steps: one task per archive lists its members (headers only), then
+    the members are spread over tasks and decompressed, so an archive that
+    holds a large share of the data is split across many tasks instead of
+    landing in one.
     """
+    spark = archives.sparkSession
     count = archives.count()
-    spread = archives.repartitionByRange(max(count, 1), "archive")
-    return spread.mapInPandas(_unpack_archives(root, batch_rows), UNPACKED_DDL)
+    members = (archives.repartitionByRange(max(count, 1), "archive")
+               .mapInPandas(_list_members(root), MEMBER_DDL))
+    tasks = max(count, spark.sparkContext.defaultParallelism * 4)
+    lines = members.repartition(tasks, "member").mapInPandas(
+        _read_members(root, batch_rows), UNPACKED_DDL)
+    return lines
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:

@@ -114,7 +114,8 @@ def feed_tiers(posts: DataFrame, layout, as_of: Column, checkpoint: str,
     first delivery, so runs are disjoint and tiers count each post once.
     Each micro-batch is a run ``stream-<epoch>``: it replaces its own
     partitions in history and week, and refreshes the day entries of every
-    keyword it touched from the history tier's last day.
+    keyword it touched from the week tier's last day (a partition-pruned
+    read of two day folders, whatever the size of history).
     """
     from hashpulse.operators import posts as post_ops
     from hashpulse.plans import tiers
@@ -134,9 +135,10 @@ def feed_tiers(posts: DataFrame, layout, as_of: Column, checkpoint: str,
         tiers.write_history(counts, layout.history)
         tiers.write_week(counts, layout.week, as_of)
         touched = counts.select("keyword").distinct()
-        day_rows = (tiers.summed(tiers.read_runs(spark, layout.history))
-                    .join(touched, "keyword", "left_semi")
-                    .where(tiers.in_window(F.col("hour_ts"), as_of, 1)))
+        recent = (spark.read.schema(tiers.WEEK_TIER_SCHEMA).parquet(layout.week)
+                  .where(F.col("day") >= F.to_date(as_of - F.expr("INTERVAL 1 DAY"))))
+        day_rows = (tiers.summed(recent.where(tiers.in_window(F.col("hour_ts"), as_of, 1)))
+                    .join(touched, "keyword", "left_semi"))
         entries = tiers.day_entries(day_rows, F.current_timestamp())
         (entries.withColumn("load_seq", F.lit(epoch + 1).cast("bigint"))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -67,6 +67,8 @@ CASES = {
     "history_upsert": (catalog.history_upsert, ref.HISTORY_UPSERT_SQL),
     "week_upsert": (catalog.week_upsert, ref.WEEK_UPSERT_SQL),
     "week_retention": (catalog.week_retention, ref.WEEK_RETENTION_SQL),
+    "tier_freshness": (catalog.tier_freshness, ref.TIER_FRESHNESS_SQL),
+    "late_arrival_profile": (catalog.late_arrival_profile, ref.LATE_ARRIVAL_PROFILE_SQL),
 }
 
 
