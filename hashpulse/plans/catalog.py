@@ -9,17 +9,26 @@ they read back.  Default times are the end of the current data span.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import functools
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions import sql as sql_functions
 from hashpulse.functions.keys import bucket_key as make_bucket_key
+from hashpulse.functions.series_json import series_to_object_json, series_to_pairs_json
 from hashpulse.functions.time import (
-    day_label, hour_label, ntz_literal, parse_created_at, post_hour, utc_literal)
+    day_label, hour_label, ntz_literal, ntz_micros, parse_created_at, post_hour, utc_literal)
 from hashpulse.operators import lookup, posts, stored
 from hashpulse.operators import trend as trend_ops
+from hashpulse.plans import tiers as t
 from hashpulse.plans import trends
-from hashpulse.sources.tables import read_table
+from hashpulse.plans.tiers import TierLayout, archive_of
+from hashpulse.sources.codecs import table_codec
+from hashpulse.sources.export import DirectoryStore, export_keyed
+from hashpulse.sources.report import read_report, write_report
+from hashpulse.sources.schema import CLEAN_POST_DDL
+from hashpulse.sources.tables import new_work_dir, read_table
 
 DEFAULT_AS_OF = "2022-11-30 00:00"
 DEFAULT_CACHE_AS_OF = "2022-11-30 12:00"
@@ -237,7 +246,6 @@ def merge_day_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chronological_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each keyword's stored hours with labels, ranked by the time they denote."""
-    from pyspark.sql import Window
     hourly = _history_hourly(spark, tables_dir)
     order = Window.partitionBy("keyword").orderBy("hour_ts")
     return hourly.select("keyword", "hour_ts", hour_label("hour_ts").alias("label"),
@@ -264,7 +272,6 @@ def series_from_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def series_to_json(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each keyword's series as JSON text, in pair form and object form."""
-    from hashpulse.functions.series_json import series_to_object_json, series_to_pairs_json
     series = posts.ordered_series(_hourly(spark, tables_dir))
     return series.select("keyword", series_to_pairs_json("series").alias("pairs"),
                          series_to_object_json("series").alias("object"))
@@ -339,14 +346,11 @@ def search_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- tiers, reports and exports ---------------------------------------------------
 
 def _layout(spark: SparkSession, purpose: str):
-    from hashpulse.plans.tiers import TierLayout
-    from hashpulse.sources.tables import new_work_dir
     return TierLayout(new_work_dir(spark, purpose))
 
 
 def load_history_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Load the history tier (one run per archive, gzip) and read the stored rows back."""
-    from hashpulse.plans import tiers as t
     layout = _layout(spark, "history-tier")
     t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(DEFAULT_AS_OF),
                  utc_literal(DEFAULT_AS_OF), tiers=("history",))
@@ -355,7 +359,6 @@ def load_history_tier(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_week_tier(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Load the seven-day tier before ``as_of`` (uncompressed, by day) and read it back."""
-    from hashpulse.plans import tiers as t
     layout = _layout(spark, "week-tier")
     t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
                  tiers=("week",))
@@ -365,7 +368,6 @@ def load_week_tier(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS
 def load_day_tier(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF,
                   written_at: str | None = None) -> DataFrame:
     """Load the one-day cache entries at ``as_of`` and read the current entries back."""
-    from hashpulse.plans import tiers as t
     layout = _layout(spark, "day-tier")
     t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of),
                  utc_literal(written_at or as_of), tiers=("day",))
@@ -374,7 +376,6 @@ def load_day_tier(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_
 
 def load_tiers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Load all three tiers in one pass and return their reader-visible contents."""
-    from hashpulse.plans import tiers as t
     layout = _layout(spark, "tiers")
     t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of))
     return t.tier_contents(spark, layout)
@@ -382,9 +383,6 @@ def load_tiers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF)
 
 def rejected_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts whose time does not read, written to a quarantine table and read back."""
-    from hashpulse.sources.report import read_report, write_report
-    from hashpulse.sources.tables import new_work_dir
-    from hashpulse.sources.schema import CLEAN_POST_DDL
     path = new_work_dir(spark, "rejected") + "/rejected"
     write_report(posts.rejected_posts(posts.distinct_posts(_tweets(spark, tables_dir))), path)
     return read_report(spark, path, f"{CLEAN_POST_DDL}, reason string")
@@ -397,8 +395,6 @@ def tweet_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def parquet_report(spark: SparkSession, tables_dir: str, rewrites: int = 2) -> DataFrame:
     """The labelled series report written (and rewritten) in overwrite mode, read back."""
-    from hashpulse.sources.report import read_report, write_report
-    from hashpulse.sources.tables import new_work_dir
     path = new_work_dir(spark, "report") + "/series"
     series = posts.labelled_series(_hourly(spark, tables_dir))
     for _ in range(rewrites):
@@ -408,7 +404,6 @@ def parquet_report(spark: SparkSession, tables_dir: str, rewrites: int = 2) -> D
 
 def history_upsert(spark: SparkSession, tables_dir: str, run_id: str = "posts") -> DataFrame:
     """Stored history documents plus a new run of all posts, upserted (replays included)."""
-    from hashpulse.plans import tiers as t
     layout = _layout(spark, "history-upsert")
     t.write_history(_history_hourly(spark, tables_dir).withColumn("batch_id", F.lit("stored")),
                     layout.history)
@@ -421,7 +416,6 @@ def history_upsert(spark: SparkSession, tables_dir: str, run_id: str = "posts")
 def week_upsert(spark: SparkSession, tables_dir: str, run_id: str = "posts",
                 as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Stored week buckets plus a new run's last seven days, upserted (replays included)."""
-    from hashpulse.plans import tiers as t
     layout = _layout(spark, "week-upsert")
     cut = ntz_literal(as_of)
     t.write_week(_week_hourly(spark, tables_dir).withColumn("batch_id", F.lit("stored")),
@@ -434,7 +428,6 @@ def week_upsert(spark: SparkSession, tables_dir: str, run_id: str = "posts",
 
 def day_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The stored cache refreshed by a new load: new keys take the new entry, others keep theirs."""
-    from hashpulse.plans import tiers as t
     layout = _layout(spark, "day-snapshot")
     old = stored.latest_entries(_day_cache(spark, tables_dir)).withColumnRenamed("key", "keyword")
     t.write_day(old, layout.day, t.next_load_seq(spark, layout.day))
@@ -445,8 +438,6 @@ def day_snapshot(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_O
 
 def tier_compression(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """The codec found in each stored tier's files and the number of rows read back."""
-    from hashpulse.plans import tiers as t
-    from hashpulse.sources.codecs import table_codec
     layout = _layout(spark, "compression")
     t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
                  tiers=("history", "week"))
@@ -462,11 +453,9 @@ def tier_compression(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
 
 def week_retention(spark: SparkSession, tables_dir: str, as_of: str = "2022-12-02 00:00") -> DataFrame:
     """Rewrite the stored week tier without rows older than seven days before ``as_of``."""
-    from hashpulse.plans import tiers as t
     layout = _layout(spark, "retention")
     source = _week_hourly(spark, tables_dir).withColumn("batch_id", F.lit("stored"))
-    t._write_partitioned(source.withColumn("day", F.to_date("hour_ts")), layout.week,
-                         ["day", "batch_id"], t.WEEK_CODEC, ["keyword", "hour_ts"])
+    t.write_week_rows(source, layout.week)
     kept_path = layout.root + "/week-retained"
     t.retain_week(spark, layout.week, kept_path, ntz_literal(as_of))
     return t.summed(t.read_week_runs(spark, kept_path))
@@ -474,9 +463,6 @@ def week_retention(spark: SparkSession, tables_dir: str, as_of: str = "2022-12-0
 
 def keyed_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Send each day-tier entry to a key-value store from the executors; read what arrived."""
-    import functools
-    from hashpulse.plans import tiers as t
-    from hashpulse.sources.export import DirectoryStore, export_keyed
     layout = _layout(spark, "export")
     t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
                  tiers=("day",))
@@ -509,8 +495,6 @@ def tier_freshness(spark: SparkSession, tables_dir: str,
 def late_arrival_profile(spark: SparkSession, tables_dir: str, late_hours: int = 2) -> DataFrame:
     """Per archive: clean posts, how many arrived ``late_hours`` or more after their hour
     ended, and the late share, to tune the streaming lateness rule."""
-    from hashpulse.functions.time import ntz_micros
-    from hashpulse.plans.tiers import archive_of
     tweets = _tweets(spark, tables_dir).withColumn("archive", archive_of("source_file"))
     clean = posts.clean_posts(tweets, keep=("archive", "received_at")).select(
         "archive", "received_at", post_hour("created_at").alias("hour_ts"))

@@ -88,7 +88,8 @@ def in_window(ts: Column, as_of: Column, days: int) -> Column:
 # --- the single pass ------------------------------------------------------------
 
 def envelope(tweets: DataFrame, as_of: Column, run: Column, lang: str = "en",
-             week_only: bool = False) -> DataFrame:
+             week_only: bool = False, with_counts: bool = True,
+             with_day: bool = True) -> DataFrame:
     """Aggregated envelope rows of one pass over the posts.
 
     ``kind`` is ``count`` (``batch_id, keyword, hour_ts, n``), ``day_post``
@@ -121,8 +122,12 @@ def envelope(tweets: DataFrame, as_of: Column, run: Column, lang: str = "en",
     empty = F.array().cast(
         "array<struct<kind:string,batch_id:string,keyword:string,hour_ts:timestamp_ntz,"
         f"post:{post_type()},reason:string>>")
-    items = F.concat(F.coalesce(mentions, empty), F.coalesce(day_copy, empty),
-                     F.coalesce(rejected, empty))
+    parts = [F.coalesce(rejected, empty)]
+    if with_counts:
+        parts.append(F.coalesce(mentions, empty))
+    if with_day:
+        parts.append(F.coalesce(day_copy, empty))
+    items = F.concat(*parts)
     rows = base.select(F.explode(items).alias("e")).select("e.*")
     return (rows.groupBy("kind", "batch_id", "keyword", "hour_ts", "post", "reason")
             .agg(F.count(F.lit(1)).alias("n")))
@@ -180,6 +185,13 @@ def write_week(run_counts: DataFrame, path: str, as_of: Column, codec: str = WEE
                        path, ["day", "batch_id"], codec, ["keyword", "hour_ts"])
 
 
+def write_week_rows(rows: DataFrame, path: str, codec: str = WEEK_CODEC) -> None:
+    """Store per-run rows in the week tier as they are, by day and run (no window)."""
+    _write_partitioned(rows.select("batch_id", "keyword", "hour_ts", "n",
+                                   F.to_date("hour_ts").alias("day")),
+                       path, ["day", "batch_id"], codec, ["keyword", "hour_ts"])
+
+
 def write_rejects(rejects: DataFrame, path: str) -> None:
     """Set posts whose time does not read aside, by run."""
     _write_partitioned(rejects, path, ["batch_id"], "snappy", ["id"])
@@ -257,7 +269,9 @@ def load_tiers(tweets: DataFrame, layout: TierLayout, as_of: Column, written_at:
     spark = tweets.sparkSession
     run = archive_of("source_file") if run is None else run
     env = checkpoint(envelope(tweets, as_of, run, lang,
-                              week_only=tiers == ("week",)))
+                              week_only=tiers == ("week",),
+                              with_counts="history" in tiers or "week" in tiers,
+                              with_day="day" in tiers))
     counts = run_counts_of(env)
     if "history" in tiers:
         write_history(counts, layout.history)

@@ -7,7 +7,6 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from hashpulse.functions import (
     bucket_day, bucket_day_label, bucket_keyword, decode_series_json, hour_label,
