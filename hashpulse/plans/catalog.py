@@ -441,14 +441,10 @@ def tier_compression(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
     layout = _layout(spark, "compression")
     t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
                  tiers=("history", "week"))
-    result = None
-    for name, table in (("history", t.read_runs(spark, layout.history)),
-                        ("week", t.read_week_runs(spark, layout.week))):
-        rows = table.agg(F.count(F.lit(1)).alias("rows"))
-        part = table_codec(spark, table).crossJoin(rows).select(
-            F.lit(name).alias("tier"), "codec", "rows")
-        result = part if result is None else result.unionByName(part)
-    return result
+    history = table_codec(spark, layout.history, t.RUN_TIER_SCHEMA)
+    week = table_codec(spark, layout.week, t.WEEK_TIER_SCHEMA)
+    return (history.select(F.lit("history").alias("tier"), "codec", "rows")
+            .unionByName(week.select(F.lit("week").alias("tier"), "codec", "rows")))
 
 
 def week_retention(spark: SparkSession, tables_dir: str, as_of: str = "2022-12-02 00:00") -> DataFrame:
