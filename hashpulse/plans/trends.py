@@ -102,6 +102,10 @@ def search_trends(searches: DataFrame, day_cache: DataFrame,
     trended.  ``week`` and ``history`` searches read the merged stored
     tiers.  A NULL or empty keyword, an unknown horizon or a keyword the tier
     lacks is a miss with ``found`` false and NULL measures.
+
+    Only searched keywords are trended: each tier is first semi-joined with
+    the distinct keywords asked of it, so the window work follows the search
+    log, not the size of the tiers.
     """
     asked = searches.select("search_id", "keyword", "horizon", "asked_at")
     usable = F.col("keyword").isNotNull() & (F.col("keyword") != "")
@@ -116,14 +120,16 @@ def search_trends(searches: DataFrame, day_cache: DataFrame,
                .groupBy("search_id", "keyword", "horizon")
                .agg(F.max_by(F.struct(*entry_cols), F.struct("written_at", "payload"))
                     .alias("e")))
+    day_keys = day.select(F.col("keyword").alias("key")).distinct()
+    searched_entries = day_cache.join(day_keys, "key", "left_semi")
     day_answers = (winners.select("search_id", "keyword", "horizon", "e.*")
-                   .join(day_entry_trends(day_cache), on=entry_cols, how="left")
+                   .join(day_entry_trends(searched_entries), on=entry_cols, how="left")
                    .select("search_id", "keyword", "horizon", *measures))
 
     def tier_answers(horizon: str, hourly: DataFrame) -> DataFrame:
-        trends = stored_trend(hourly)
-        return (asked.where((F.col("horizon") == horizon) & usable)
-                .join(trends, on="keyword", how="left")
+        wanted = asked.where((F.col("horizon") == horizon) & usable)
+        searched = hourly.join(wanted.select("keyword").distinct(), "keyword", "left_semi")
+        return (wanted.join(stored_trend(searched), on="keyword", how="left")
                 .select("search_id", "keyword", "horizon", *measures))
 
     known = F.col("horizon").isin(*HORIZONS) & usable
