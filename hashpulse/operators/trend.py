@@ -26,11 +26,16 @@ from pyspark.sql import functions as F
 TREND_COLUMNS = ["points", "base_n", "last_n", "percent", "direction", "holding"]
 
 
-def trend_endpoints(hourly: DataFrame, keys: tuple[str, ...] = ("keyword",)) -> DataFrame:
-    """Per group: ``points``, the second hour and its count, the last hour and its count."""
+def trend_endpoints(hourly: DataFrame, keys: tuple[str, ...] = ("keyword",),
+                    baseline: int = 2) -> DataFrame:
+    """Per group: ``points``, the baseline hour and count, the last hour and count.
+
+    ``baseline`` is the 1-based position of the baseline point among the
+    observed hours: the second one by default, the first with ``baseline=1``.
+    """
     order = Window.partitionBy(*keys).orderBy("hour_ts")
     ranked = hourly.select(*keys, "hour_ts", "n", F.row_number().over(order).alias("_rank"))
-    second = F.col("_rank") == 2
+    second = F.col("_rank") == baseline
     return ranked.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("points"),
         F.max(F.when(second, F.col("hour_ts"))).alias("base_hour"),
@@ -52,9 +57,17 @@ def trend_percent(base_n: str = "base_n", last_n: str = "last_n") -> Column:
     return F.when(base.isNotNull() & (base != 0), signed.cast("double") / F.lit(10.0))
 
 
-def trend_direction(base_n: str = "base_n", last_n: str = "last_n") -> Column:
-    """``increased`` when the last count exceeds the baseline, else ``decreased``."""
-    return F.when(F.col(last_n) > F.col(base_n), F.lit("increased")).otherwise(F.lit("decreased"))
+def trend_direction(base_n: str = "base_n", last_n: str = "last_n",
+                    flat_label: str | None = None) -> Column:
+    """``increased`` when the last count exceeds the baseline, else ``decreased``.
+
+    With ``flat_label`` set, a series whose last count equals its baseline
+    gets that label (such as ``not changed``) instead of ``decreased``.
+    """
+    rising = F.when(F.col(last_n) > F.col(base_n), F.lit("increased"))
+    if flat_label is not None:
+        rising = rising.when(F.col(last_n) == F.col(base_n), F.lit(flat_label))
+    return rising.otherwise(F.lit("decreased"))
 
 
 def trend_holding(base_n: str = "base_n", last_n: str = "last_n") -> Column:
@@ -62,18 +75,19 @@ def trend_holding(base_n: str = "base_n", last_n: str = "last_n") -> Column:
     return F.coalesce(F.col(last_n) >= F.col(base_n), F.lit(False))
 
 
-def with_trend_measures(endpoints: DataFrame) -> DataFrame:
+def with_trend_measures(endpoints: DataFrame, flat_label: str | None = None) -> DataFrame:
     """Add ``percent``, ``direction`` and ``holding`` to endpoint rows."""
     return endpoints.select(
         "*",
         trend_percent("base_n", "last_n").alias("percent"),
-        trend_direction("base_n", "last_n").alias("direction"),
+        trend_direction("base_n", "last_n", flat_label).alias("direction"),
         trend_holding("base_n", "last_n").alias("holding"))
 
 
-def trend_table(hourly: DataFrame, keys: tuple[str, ...] = ("keyword",)) -> DataFrame:
+def trend_table(hourly: DataFrame, keys: tuple[str, ...] = ("keyword",), baseline: int = 2,
+                flat_label: str | None = None) -> DataFrame:
     """One trend row per group of ``(*keys, hour_ts, n)`` rows."""
-    measured = with_trend_measures(trend_endpoints(hourly, keys))
+    measured = with_trend_measures(trend_endpoints(hourly, keys, baseline), flat_label)
     return measured.select(*keys, *TREND_COLUMNS)
 
 

@@ -113,3 +113,15 @@ def test_horizons(spark):
 def test_single_keyword(spark, keyword, rows):
     table = trends.single_keyword_trend(edge_posts(spark), ntz_literal("2019-08-22 00:00"), keyword)
     assert table.count() == rows
+
+
+def test_trend_options(spark):
+    hourly = posts.hourly_counts(edge_posts(spark))
+    first_base = {r["keyword"]: (r["base_n"], r["percent"], r["direction"])
+                  for r in trend.trend_table(hourly, baseline=1).collect()}
+    assert first_base["rain"] == (2, 50.0, "increased")
+    assert first_base["Rain"] == (1, 0.0, "decreased")
+    flat = {r["keyword"]: r["direction"]
+            for r in trend.trend_table(hourly, flat_label="not changed").collect()}
+    assert flat == {"rain": "increased", "radar": "not changed", "Rain": "decreased",
+                    "train": "decreased"}
