@@ -42,6 +42,11 @@ def manifest_archives(manifest: DataFrame, column: str = "entry") -> DataFrame:
 MEMBER_DDL = "kind string, archive string, member string, offset bigint, size bigint"
 
 
+def read_manifest(spark, path: str) -> DataFrame:
+    """Archive names from a manifest text file (one name per line), cleaned as above."""
+    return manifest_archives(spark.read.option("lineSep", "\n").text(path), column="value")
+
+
 def _open(root: str, archive: str):
     import pyarrow.fs as pafs
     uri = f"{root.rstrip('/')}/{archive}"

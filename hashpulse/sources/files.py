@@ -39,19 +39,25 @@ def _path_part(root: str) -> str:
     return root.removeprefix("file:")
 
 
-def json_posts(spark: SparkSession, path: str, corrupt_column: str = "corrupt") -> DataFrame:
+def json_posts(spark: SparkSession, path: str, corrupt_column: str = "corrupt",
+               infer: bool = False) -> DataFrame:
     """Posts from the JSON-lines files under ``path`` (any depth) with a declared schema.
 
     Post ids are read as 64-bit integers straight from the JSON text, so
     ids above 2^53 stay exact.  Blank lines are skipped; a line that is not
-    a JSON object gives NULL fields and its text in ``corrupt``.
+    a JSON object gives NULL fields and its text in ``corrupt``.  With
+    ``infer`` the schema is inferred instead, which costs a full extra pass
+    over the files; the four post fields must then be present.
     """
     schema = T.StructType(POST_FIELDS.fields + [T.StructField(corrupt_column, T.StringType())])
-    posts = (spark.read.schema(schema)
+    reader = spark.read if infer else spark.read.schema(schema)
+    posts = (reader
              .option("recursiveFileLookup", "true")
              .option("mode", "PERMISSIVE")
              .option("columnNameOfCorruptRecord", corrupt_column)
              .option("lineSep", "\n")
              .json(path))
+    if corrupt_column not in posts.columns:
+        posts = posts.withColumn(corrupt_column, F.lit(None).cast("string"))
     return posts.select("id", "created_at", "lang",
                         F.col("entities.hashtags").alias("hashtags"), corrupt_column)

@@ -102,3 +102,19 @@ def test_json_posts_keep_big_ids_and_mark_corrupt_lines(spark, scratch):
     assert len(rows) == 4
     assert [r["id"] for r in rows if r["corrupt"] is None] == [BIG_ID, None]
     assert sorted(r["corrupt"] for r in rows if r["corrupt"] is not None) == ["17", CUT]
+
+
+def test_manifest_file(spark, scratch):
+    path = os.path.join(scratch, "manifest.txt")
+    with open(path, "w", newline="") as out:
+        out.write("a.tar\r\n# archives to load\n\n b.tar \na.tar\n")
+    assert sorted(r[0] for r in archives.read_manifest(spark, path).collect()) == ["a.tar", "b.tar"]
+
+
+def test_json_posts_with_inferred_schema(spark, scratch):
+    folder = os.path.join(scratch, "inferred")
+    os.makedirs(folder)
+    with open(os.path.join(folder, "part.jsonl"), "w") as out:
+        out.write("\n".join([POST, NOTICE]) + "\n")
+    rows = json_posts(spark, folder, infer=True).collect()
+    assert [r["id"] for r in rows] == [BIG_ID, None]
