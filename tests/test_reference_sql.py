@@ -86,3 +86,22 @@ def test_matches_reference(spark, tables, name):
     tables_dir, con = tables
     job, sql = CASES[name]
     assert_same(job(spark, tables_dir), con, sql)
+
+
+APPROX_EXACT_SQL = f"""
+WITH {ref._POSTS_TO_HOURLY}
+SELECT hour_ts::DATE AS day, count(DISTINCT keyword) AS keywords, sum(n)::BIGINT AS mentions
+FROM hourly GROUP BY hour_ts::DATE
+"""
+
+
+def test_daily_distinct_estimates_within_five_percent(spark, tables):
+    tables_dir, con = tables
+    exact = {row[0]: (row[1], row[2]) for row in con.execute(APPROX_EXACT_SQL).fetchall()}
+    got = {r["day"]: (r["keywords_est"], r["mentions"])
+           for r in catalog.approx_distinct_keywords(spark, tables_dir).collect()}
+    assert set(got) == set(exact)
+    for day, (estimate, mentions) in got.items():
+        keywords, exact_mentions = exact[day]
+        assert mentions == exact_mentions
+        assert abs(estimate - keywords) <= 0.05 * keywords
