@@ -44,3 +44,20 @@ def test_work_folders_live_under_the_checkpoint_root(spark):
     from hashpulse.sources.tables import new_work_dir, shared_root
     path = new_work_dir(spark, "probe")
     assert path.startswith(shared_root(spark)) and os.path.isdir(path.removeprefix("file:"))
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark, sf0001):
+    jobs = (catalog.hourly_counts, catalog.multi_horizon_trend, catalog.day_trend,
+            catalog.day_expiry, catalog.search_trends, catalog.parse_created_at_job)
+
+    def run(job):
+        return sorted(tuple(r) for r in job(spark, sf0001).collect())
+
+    before = [run(job) for job in jobs]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        after = [run(job) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert after == before
