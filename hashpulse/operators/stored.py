@@ -58,6 +58,28 @@ def merge_day_buckets(week_docs: DataFrame) -> DataFrame:
             .agg(F.max_by("n", F.struct("bucket_key", "doc_id")).alias("n")))
 
 
+def history_entries(history_docs: DataFrame) -> DataFrame:
+    """One row per readable entry of each distinct run of each document."""
+    runs = history_docs.select(
+        "keyword",
+        F.explode(F.array_distinct(F.transform("occurance", lambda r: F.array_sort(r))))
+        .alias("run"))
+    entries = runs.select("keyword", F.explode("run").alias("e")).select(
+        "keyword", parse_hour_label(F.col("e.time")).alias("hour_ts"), F.col("e.count").alias("n"))
+    return entries.where(F.col("hour_ts").isNotNull() & F.col("n").isNotNull()
+                         & F.col("keyword").isNotNull())
+
+
+def history_keywords(history_docs: DataFrame) -> DataFrame:
+    """Keywords the history tier holds (at least one readable hour)."""
+    return history_entries(history_docs).select("keyword").distinct()
+
+
+def week_keywords(week_docs: DataFrame) -> DataFrame:
+    """Keywords the seven-day tier holds (at least one readable hour)."""
+    return bucket_entries(week_docs).select("keyword").distinct()
+
+
 def history_docs_merge(history_docs: DataFrame) -> DataFrame:
     """One hourly row per keyword from the history documents.
 
@@ -66,14 +88,7 @@ def history_docs_merge(history_docs: DataFrame) -> DataFrame:
     sorted and the runs are made distinct within the row, so no shuffle is
     needed for it.  Counts of one hour are summed over the remaining runs.
     """
-    runs = history_docs.select(
-        "keyword",
-        F.explode(F.array_distinct(F.transform("occurance", lambda r: F.array_sort(r))))
-        .alias("run"))
-    entries = runs.select("keyword", F.explode("run").alias("e")).select(
-        "keyword", parse_hour_label(F.col("e.time")).alias("hour_ts"), F.col("e.count").alias("n"))
-    return (entries.where(F.col("hour_ts").isNotNull() & F.col("n").isNotNull()
-                          & F.col("keyword").isNotNull())
+    return (history_entries(history_docs)
             .groupBy("keyword", "hour_ts").agg(F.sum("n").alias("n")))
 
 

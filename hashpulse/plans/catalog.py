@@ -331,9 +331,12 @@ def week_regex_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
 def missing_keywords(spark: SparkSession, tables_dir: str,
                      as_of: str = DEFAULT_CACHE_AS_OF) -> DataFrame:
     """Requested keywords the tier of their horizon lacks, with how often each was asked."""
-    held = (day_cache_current(spark, tables_dir, as_of).select(F.lit("day").alias("horizon"), "keyword")
-            .unionByName(_week_hourly(spark, tables_dir).select(F.lit("week").alias("horizon"), "keyword"))
-            .unionByName(_history_hourly(spark, tables_dir).select(F.lit("history").alias("horizon"), "keyword")))
+    day = day_cache_current(spark, tables_dir, as_of).select("keyword").distinct()
+    week = stored.week_keywords(read_table(spark, tables_dir, "week_docs"))
+    history = stored.history_keywords(read_table(spark, tables_dir, "history_docs"))
+    held = (day.select(F.lit("day").alias("horizon"), "keyword")
+            .unionByName(week.select(F.lit("week").alias("horizon"), "keyword"))
+            .unionByName(history.select(F.lit("history").alias("horizon"), "keyword")))
     return lookup.missing_keywords(_searches(spark, tables_dir), held)
 
 
