@@ -519,11 +519,6 @@ WITH {_RUN_COUNTS}
 SELECT batch_id, keyword, hour_ts, n FROM runs_hourly WHERE {_IN_WEEK}
 """
 
-RESUME_INTERRUPTED_LOAD_SQL = f"""
-WITH {_RUN_COUNTS}
-SELECT keyword, hour_ts, sum(n)::BIGINT AS n FROM runs_hourly GROUP BY keyword, hour_ts
-"""
-
 LOAD_TIERS_SQL = f"""
 WITH {_RUN_COUNTS},
 {_POSTS_TO_HOURLY}

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from hashpulse.plans import catalog
@@ -74,10 +76,7 @@ CASES = {
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def tables(request, data_root):
-    import os
     path = os.path.join(data_root, request.param)
-    if not os.path.isdir(path):
-        path = os.path.join(os.path.dirname(data_root.rstrip("/")), request.param)
     return path, duck(path)
 
 
