@@ -14,6 +14,10 @@ readers sum ``n`` over runs.  The day tier keeps every load's entries under
 an increasing ``load_seq``; readers take each key's entry from the latest
 load, so keywords absent from a load keep their older entry.
 
+Rows outside the seven-day window are never written to the week tier.
+Rows that age out later are removed by :func:`retain_week`, which rewrites
+the tier to a new folder; no job deletes folders inside a tier in place.
+
 :func:`load_tiers` reads the posts once.  A single pass turns each distinct
 post of a run into "envelope" rows — one per hashtag mention, one copy of
 the post when it falls in the last day (the day tier deduplicates across
