@@ -309,3 +309,16 @@ def retain_week(spark: SparkSession, source: str, target: str, as_of: Column) ->
     stored = spark.read.schema(WEEK_TIER_SCHEMA).parquet(source)
     kept = stored.where((F.col("day") >= F.to_date(cut)) & (F.col("hour_ts") >= cut))
     _write_partitioned(kept, target, ["day", "batch_id"], WEEK_CODEC, ["keyword", "hour_ts"])
+
+
+def compact_day(spark: SparkSession, source: str, target: str, as_of: Column) -> None:
+    """Rewrite the day tier to ``target`` as a single load of its current, live entries.
+
+    Each keyword keeps the entry a reader would see (latest load), dropped when
+    it has expired by ``as_of`` (an instant); every past load folder is folded
+    into one, so readers stop scanning the whole load history.  The source
+    folder is left untouched.
+    """
+    current = read_day(spark, source)
+    live = current.where(current["expires_at"].isNull() | (current["expires_at"] > as_of))
+    write_day(live, target, 1)

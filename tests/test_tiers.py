@@ -93,3 +93,19 @@ def test_keyed_export_sends_each_key_once(spark, scratch):
     back = DirectoryStore.read(spark, store)
     assert back.count() == 1200 and back.select("key").distinct().count() == 1200
     assert {r[0] for r in back.select("ttl_seconds").distinct().collect()} == {86400}
+
+
+def test_compact_day_keeps_current_live_entries(spark, scratch):
+    layout = tiers.TierLayout(scratch)
+    old = spark.createDataFrame(
+        [("sun", '{"2019-8-20 1:00":1}', None, None),
+         ("fog", '{"2019-8-20 2:00":1}', None, None)],
+        "keyword string, payload string, written_at timestamp, expires_at timestamp")
+    tiers.write_day(old.withColumn("expires_at", F.lit(None).cast("timestamp")), layout.day, 1)
+    tiers.load_tiers(edge_posts(spark), layout, ntz_literal(AS_OF), utc_literal(AS_OF), tiers=("day",))
+    target = os.path.join(scratch, "day-compacted")
+    tiers.compact_day(spark, layout.day, target, utc_literal("2019-08-22 12:00"))
+    assert sorted(r["keyword"] for r in tiers.read_day(spark, target).collect()) == [
+        "Rain", "fog", "radar", "rain", "sun", "train"]
+    tiers.compact_day(spark, layout.day, target + "2", utc_literal("2019-08-23 12:00"))
+    assert sorted(r["keyword"] for r in tiers.read_day(spark, target + "2").collect()) == ["fog", "sun"]
