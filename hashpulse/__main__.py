@@ -4,7 +4,8 @@
 
 or ``python -m hashpulse ...`` with PySpark installed.  The result is
 written as Parquet to ``OUTPUT``, which must not exist yet; ``--cluster``
-applies :data:`hashpulse.settings.LARGE_CLUSTER` to the session first.
+starts the session with :func:`hashpulse.settings.builder` (large-cluster
+settings).
 """
 
 from __future__ import annotations
@@ -30,9 +31,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("output")
     parser.add_argument("--cluster", action="store_true")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"hashpulse-{args.job}").getOrCreate()
     if args.cluster:
-        settings.apply(spark)
+        spark = settings.builder(f"hashpulse-{args.job}").getOrCreate()
+    else:
+        spark = SparkSession.builder.appName(f"hashpulse-{args.job}").getOrCreate()
     jobs()[args.job](spark, args.tables_dir).write.mode("errorifexists").parquet(args.output)
 
 

@@ -26,7 +26,25 @@ LARGE_CLUSTER = {
 }
 
 
+# Settings that must be given when the session starts: reliable checkpoints
+# (the one-pass tier load writes one) are removed once nothing refers to them,
+# and streaming state lives in RocksDB instead of executor heap.
+STARTUP = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
 def apply(spark: SparkSession, settings: dict[str, str] | None = None) -> None:
     """Set the given runtime SQL settings (``LARGE_CLUSTER`` by default) on a session."""
     for key, value in (settings or LARGE_CLUSTER).items():
         spark.conf.set(key, value)
+
+
+def builder(app_name: str = "hashpulse") -> SparkSession.Builder:
+    """A session builder with the startup and runtime settings for large clusters."""
+    b = SparkSession.builder.appName(app_name)
+    for key, value in {**STARTUP, **LARGE_CLUSTER}.items():
+        b = b.config(key, value)
+    return b
