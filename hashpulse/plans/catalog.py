@@ -504,3 +504,23 @@ def late_arrival_profile(spark: SparkSession, tables_dir: str, late_hours: int =
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count(F.when(late, 1)).alias("late_posts"))
             .withColumn("late_share", F.round(F.col("late_posts") / F.col("posts"), 6)))
+
+
+def keyword_gap_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per keyword: observed hours, hours from the first to the baseline (second)
+    point, and the largest and median gap between consecutive observed hours.
+
+    Trends compare the last hour with the second observed one; a large first
+    gap shows how far from the series start that baseline sits.  One window
+    pass over the hourly rows, which are bounded by the hours in the span.
+    """
+    hourly = _hourly(spark, tables_dir)
+    order = Window.partitionBy("keyword").orderBy("hour_ts")
+    gaps = hourly.select(
+        "keyword", F.row_number().over(order).alias("pos"),
+        (F.timestamp_diff("HOUR", F.lag("hour_ts").over(order), F.col("hour_ts"))).alias("gap"))
+    return gaps.groupBy("keyword").agg(
+        F.count(F.lit(1)).alias("points"),
+        F.max(F.when(F.col("pos") == 2, F.col("gap"))).alias("baseline_gap_hours"),
+        F.max("gap").alias("max_gap_hours"),
+        F.median("gap").alias("median_gap_hours"))

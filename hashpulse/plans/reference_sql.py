@@ -615,3 +615,15 @@ SELECT archive, count(*)::BIGINT AS posts,
              / count(*), 6) AS late_share
 FROM c WHERE hour_ts IS NOT NULL GROUP BY archive
 """
+
+KEYWORD_GAP_REPORT_SQL = f"""
+WITH {_POSTS_TO_HOURLY},
+gaps AS (
+  SELECT keyword, row_number() OVER (PARTITION BY keyword ORDER BY hour_ts) AS pos,
+         date_diff('hour', lag(hour_ts) OVER (PARTITION BY keyword ORDER BY hour_ts), hour_ts) AS gap
+  FROM hourly)
+SELECT keyword, count(*)::BIGINT AS points,
+       max(CASE WHEN pos = 2 THEN gap END)::BIGINT AS baseline_gap_hours,
+       max(gap)::BIGINT AS max_gap_hours, median(gap)::DOUBLE AS median_gap_hours
+FROM gaps GROUP BY keyword
+"""

@@ -71,6 +71,7 @@ CASES = {
     "week_retention": (catalog.week_retention, ref.WEEK_RETENTION_SQL),
     "tier_freshness": (catalog.tier_freshness, ref.TIER_FRESHNESS_SQL),
     "late_arrival_profile": (catalog.late_arrival_profile, ref.LATE_ARRIVAL_PROFILE_SQL),
+    "keyword_gap_report": (catalog.keyword_gap_report, ref.KEYWORD_GAP_REPORT_SQL),
 }
 
 
