@@ -45,6 +45,15 @@ WEEK_CODEC = "uncompressed"
 DAY_CODEC = "snappy"
 ENTRY_TTL_SECONDS = 86400
 
+# A bloom filter on keyword lets single-keyword lookups skip row groups.  The
+# adaptive writer (enabled globally; only keyword has a filter) sizes it from
+# the keywords actually written; a fixed-size filter adds up to a megabyte to
+# every small per-run file.
+KEYWORD_BLOOM_FILTER = {
+    "parquet.bloom.filter.enabled#keyword": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
 RUN_TIER_SCHEMA = "keyword string, hour_ts timestamp_ntz, n bigint, batch_id string"
 WEEK_TIER_SCHEMA = "keyword string, hour_ts timestamp_ntz, n bigint, day date, batch_id string"
 DAY_TIER_SCHEMA = ("keyword string, payload string, written_at timestamp, "
@@ -170,7 +179,7 @@ def _write_partitioned(df: DataFrame, path: str, partition_by: list[str], codec:
      .write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic")
      .option("compression", codec)
-     .option("parquet.bloom.filter.enabled#keyword", "true")
+     .options(**KEYWORD_BLOOM_FILTER)
      .partitionBy(*partition_by)
      .parquet(path))
 
@@ -225,7 +234,7 @@ def write_day(entries: DataFrame, path: str, load_seq: int) -> None:
      .hint("rebalance", "load_seq")
      .sortWithinPartitions("keyword")
      .write.mode("append").option("compression", DAY_CODEC)
-     .option("parquet.bloom.filter.enabled#keyword", "true")
+     .options(**KEYWORD_BLOOM_FILTER)
      .partitionBy("load_seq").parquet(path))
 
 
