@@ -32,8 +32,9 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder for written tables and checkpoints.
 
     Taken from ``spark.checkpoint.dir`` (or the context's checkpoint folder);
-    a local session without either gets a fresh temporary folder, which is
-    then also used for ``DataFrame.checkpoint``.
+    a local session without either gets a fresh temporary folder, set as the
+    context's checkpoint folder (``spark.checkpoint.dir`` itself cannot be
+    changed once the session runs).
     """
     root = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if root:
@@ -44,9 +45,8 @@ def shared_root(spark: SparkSession) -> str:
         raise RuntimeError(
             f"set {CHECKPOINT_CONF} to a folder every executor can reach")
     root = tempfile.mkdtemp(prefix="hashpulse-")
-    spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(root)
-    return root
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
 
 
 def new_work_dir(spark: SparkSession, purpose: str) -> str:
