@@ -36,14 +36,20 @@ def _earliest_delivery(late_after: timedelta):
         if state.hasTimedOut:
             state.remove()
             return
-        rows = pd.concat(list(frames), ignore_index=True)
-        if state.exists or rows.empty:
+        if state.exists:
             return
-        first = rows.loc[rows["received_us"].idxmin()]
-        deadline_us = int(first["hour_us"]) + late_us
+        first = None
+        for frame in frames:
+            if len(frame):
+                row = frame.iloc[int(frame["received_us"].to_numpy().argmin())]
+                if first is None or row["received_us"] < first["received_us"]:
+                    first = row
+        if first is None:
+            return
+        received_us, deadline_us = int(first["received_us"]), int(first["hour_us"]) + late_us
         state.update((True,))
-        state.setTimeoutTimestamp(max(deadline_us, int(first["received_us"])) // 1000 + 1)
-        if int(first["received_us"]) >= deadline_us:
+        state.setTimeoutTimestamp(max(deadline_us, received_us) // 1000 + 1)
+        if received_us >= deadline_us:
             return
         tags = [t for t in first["tags"] if t is not None]
         if tags:
