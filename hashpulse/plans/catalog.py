@@ -25,7 +25,7 @@ from hashpulse.plans import tiers as t
 from hashpulse.plans import trends
 from hashpulse.plans.tiers import TierLayout, archive_of
 from hashpulse.sources.codecs import table_codec
-from hashpulse.sources.export import DirectoryStore, export_keyed
+from hashpulse.sources.export import DirectoryStore, export_keyed, new_export_id
 from hashpulse.sources.report import read_report, write_report
 from hashpulse.sources.schema import CLEAN_POST_DDL
 from hashpulse.sources.tables import new_work_dir, read_table
@@ -468,7 +468,7 @@ def keyed_export(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_O
     records = t.read_day(spark, layout.day).select(F.col("keyword").alias("key"),
                                                    F.col("payload").alias("value"))
     store_root = layout.root + "/store"
-    export_keyed(records, functools.partial(DirectoryStore, store_root),
+    export_keyed(records, functools.partial(DirectoryStore, store_root, new_export_id()),
                  ttl_seconds=t.ENTRY_TTL_SECONDS)
     return DirectoryStore.read(spark, store_root)
 

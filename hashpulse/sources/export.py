@@ -13,35 +13,49 @@ from __future__ import annotations
 import json
 import os
 import tempfile
+import time
+import uuid
 from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class DirectoryStore:
-    """A file-backed key-value store: each batch becomes one JSON-lines file.
+    """A file-backed key-value store: each export writes its own folder of batches.
 
     A batch is written to a temporary name and renamed into place, so a
-    reader never sees half a batch and a repeated batch replaces itself.
-    It needs a folder every executor can reach.
+    reader never sees half a batch and a retried batch replaces only the
+    file its own export wrote.  Readers keep, per key, the record of the
+    latest export, as a key-value store keeps the last put.  The root must
+    be a folder every executor can reach.
     """
 
-    def __init__(self, root: str):
-        self.root = root.removeprefix("file:")
-        os.makedirs(self.root, exist_ok=True)
+    def __init__(self, root: str, export_id: str):
+        self.folder = os.path.join(root.removeprefix("file:"), f"export={export_id}")
+        os.makedirs(self.folder, exist_ok=True)
 
     def put_batch(self, partition: int, batch: int,
                   records: list[tuple[str, str, int]]) -> None:
-        fd, tmp = tempfile.mkstemp(dir=self.root, prefix=".incoming-")
+        fd, tmp = tempfile.mkstemp(dir=self.folder, prefix=".incoming-")
         with os.fdopen(fd, "w", encoding="utf-8") as out:
             for key, value, ttl in records:
                 out.write(json.dumps({"key": key, "value": value, "ttl_seconds": ttl}) + "\n")
-        os.replace(tmp, os.path.join(self.root, f"part-{partition:05d}-{batch:05d}.jsonl"))
+        os.replace(tmp, os.path.join(self.folder, f"part-{partition:05d}-{batch:05d}.jsonl"))
 
     @staticmethod
     def read(spark: SparkSession, root: str) -> DataFrame:
-        return (spark.read.schema("key string, value string, ttl_seconds bigint")
-                .json(f"{root}/part-*.jsonl"))
+        """The store's current records: per key, the one from the latest export."""
+        stored = (spark.read.schema("key string, value string, ttl_seconds bigint, export string")
+                  .json(root))
+        latest = stored.groupBy("key").agg(
+            F.max_by(F.struct("value", "ttl_seconds"), "export").alias("r"))
+        return latest.select("key", "r.value", "r.ttl_seconds")
+
+
+def new_export_id() -> str:
+    """A time-ordered export id, so later exports sort after earlier ones."""
+    return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
 
 
 def export_keyed(records: DataFrame, open_store: Callable[[], object],

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hashpulse.functions.time import ntz_literal, utc_literal
 from hashpulse.operators import posts
 from hashpulse.plans import runs, tiers
-from hashpulse.sources.export import DirectoryStore, export_keyed
+from hashpulse.sources.export import DirectoryStore, export_keyed, new_export_id
 from tests.fixtures import edge_posts
 
 AS_OF = "2019-08-22 00:00"
@@ -88,10 +88,12 @@ def test_keyed_export_sends_each_key_once(spark, scratch):
         F.concat(F.lit("k"), F.col("id").cast("string")).alias("key"),
         F.col("id").cast("string").alias("value"))
     store = os.path.join(scratch, "store")
-    export_keyed(records, functools.partial(DirectoryStore, store), batch_size=100)
-    export_keyed(records, functools.partial(DirectoryStore, store), batch_size=100)
+    export_keyed(records, functools.partial(DirectoryStore, store, new_export_id()), batch_size=100)
+    changed = records.withColumn("value", F.concat(F.col("value"), F.lit("-new")))
+    export_keyed(changed, functools.partial(DirectoryStore, store, new_export_id()), batch_size=100)
     back = DirectoryStore.read(spark, store)
     assert back.count() == 1200 and back.select("key").distinct().count() == 1200
+    assert back.where(~F.col("value").endswith("-new")).count() == 0
     assert {r[0] for r in back.select("ttl_seconds").distinct().collect()} == {86400}
 
 
