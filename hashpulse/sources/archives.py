@@ -1,11 +1,12 @@
 """Daily archives: tar files whose members are bz2-compressed JSON-lines files.
 
 A manifest names the archives to load, one per line.  Unpacking runs on
-the executors, one task per archive: each task opens its tar through
-Arrow's filesystem layer (local disk, HDFS or object stores alike), streams
-every ``.json.bz2`` member through a bz2 decoder and yields lines in
-bounded Arrow batches, so neither a whole archive nor a whole member is
-ever held in memory or moved through the driver.  Parsing the lines is
+the executors: one task per archive lists its members from the tar headers,
+then the members are spread over tasks, and each task streams its members
+through a bz2 decoder straight from the archive file (opened through
+Arrow's filesystem layer: local disk, HDFS or object stores alike), yielding
+lines in bounded Arrow batches.  Neither a whole archive nor a whole member
+is ever held in memory or moved through the driver.  Parsing the lines is
 left to Spark's JSON functions with a declared schema.
 
 Outcomes other than lines are rows too: a manifest name without an
@@ -78,6 +79,25 @@ def _list_members(root: str):
     return run
 
 
+class _MemberSlice(io.RawIOBase):
+    """A read-only view of ``size`` bytes at ``offset`` of an open archive file."""
+
+    def __init__(self, handle, offset: int, size: int):
+        self._handle, self._left = handle, size
+        handle.seek(offset)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        if self._left <= 0:
+            return 0
+        chunk = self._handle.read(min(len(buffer), self._left))
+        buffer[:len(chunk)] = chunk
+        self._left -= len(chunk)
+        return len(chunk)
+
+
 def _read_members(root: str, batch_rows: int):
     """Per-partition function: decompress the given members into line rows."""
     def run(batches):
@@ -95,15 +115,15 @@ def _read_members(root: str, batch_rows: int):
                     continue
                 try:
                     with _open(root, item.archive) as handle:
-                        handle.seek(int(item.offset))
-                        compressed = handle.read(int(item.size))
-                    with bz2.BZ2File(io.BytesIO(compressed)) as lines:
-                        for number, raw in enumerate(lines, start=1):
-                            text = raw[:-1] if raw.endswith(b"\n") else raw
-                            rows.append(("line", item.archive, item.member, number,
-                                         text.decode("utf-8", errors="replace")))
-                            if len(rows) >= batch_rows:
-                                yield flush()
+                        member = io.BufferedReader(
+                            _MemberSlice(handle, int(item.offset), int(item.size)))
+                        with bz2.BZ2File(member) as lines:
+                            for number, raw in enumerate(lines, start=1):
+                                text = raw[:-1] if raw.endswith(b"\n") else raw
+                                rows.append(("line", item.archive, item.member, number,
+                                             text.decode("utf-8", errors="replace")))
+                                if len(rows) >= batch_rows:
+                                    yield flush()
                 except (OSError, EOFError, ValueError):
                     rows.append(("unreadable_member", item.archive, item.member, None, None))
         if rows:
