@@ -26,9 +26,3 @@ POST_FIELDS = T.StructType([
 
 CLEAN_POST_DDL = ("id bigint, created_at string, lang string, "
                   "hashtags array<struct<indices:array<bigint>,text:string>>")
-
-HOURLY_DDL = "keyword string, hour_ts timestamp_ntz, n bigint"
-
-RUN_HOURLY_DDL = "batch_id string, keyword string, hour_ts timestamp_ntz, n bigint"
-
-DAY_ENTRY_DDL = "key string, payload string, written_at timestamp, expires_at timestamp"
