@@ -85,29 +85,37 @@ def hour_key(ts: Column | str) -> Column:
     return F.concat(F.hour(as_column(ts)).cast("string"), F.lit(":00"))
 
 
+def _int_field(c: Column) -> Column:
+    return c.try_cast("int")
+
+
 def parse_hour_label(c: Column | str) -> Column:
     """Hour of a stored label 'yyyy-M-d H:mm' as ``timestamp_ntz``.
 
     The minutes are validated and the result floored to the hour; anything
-    that does not denote a real time gives NULL.
+    that does not denote a real time gives NULL.  Fields are cut with
+    ``substring_index`` (no regular expression per field), after one
+    validating match whose pattern Spark compiles once.
     """
     c = as_column(c)
-    parts = F.split(c, "[- :]")
-    minute = F.get(parts, 4).try_cast("int")
-    ts = F.try_make_timestamp_ntz(
-        F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
-        F.get(parts, 2).try_cast("int"), F.get(parts, 3).try_cast("int"),
-        F.lit(0), F.lit(0))
-    return F.when(c.rlike(HOUR_LABEL_PATTERN) & minute.between(0, 59), ts)
+    date, clock = F.substring_index(c, " ", 1), F.substring_index(c, " ", -1)
+    year = F.substring_index(date, "-", 1)
+    month = F.substring_index(F.substring_index(date, "-", 2), "-", -1)
+    day = F.substring_index(date, "-", -1)
+    hour, minute = F.substring_index(clock, ":", 1), F.substring_index(clock, ":", -1)
+    ts = F.try_make_timestamp_ntz(_int_field(year), _int_field(month), _int_field(day),
+                                  _int_field(hour), F.lit(0), F.lit(0))
+    return F.when(c.rlike(HOUR_LABEL_PATTERN) & _int_field(minute).between(0, 59), ts)
 
 
 def parse_day_label(c: Column | str) -> Column:
     """Date of a stored day label 'yyyy-M-d', NULL when it does not parse."""
     c = as_column(c)
-    parts = F.split(c, "-")
-    ts = F.try_make_timestamp_ntz(
-        F.get(parts, 0).try_cast("int"), F.get(parts, 1).try_cast("int"),
-        F.get(parts, 2).try_cast("int"), F.lit(0), F.lit(0), F.lit(0))
+    year = F.substring_index(c, "-", 1)
+    month = F.substring_index(F.substring_index(c, "-", 2), "-", -1)
+    day = F.substring_index(c, "-", -1)
+    ts = F.try_make_timestamp_ntz(_int_field(year), _int_field(month), _int_field(day),
+                                  F.lit(0), F.lit(0), F.lit(0))
     return F.when(c.rlike(DAY_LABEL_PATTERN), F.to_date(ts))
 
 
