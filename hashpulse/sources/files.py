@@ -45,19 +45,29 @@ def json_posts(spark: SparkSession, path: str, corrupt_column: str = "corrupt",
 
     Post ids are read as 64-bit integers straight from the JSON text, so
     ids above 2^53 stay exact.  Blank lines are skipped; a line that is not
-    a JSON object gives NULL fields and its text in ``corrupt``.  With
-    ``infer`` the schema is inferred instead, which costs a full extra pass
+    a JSON object (cut short, a bare value, a top-level array) gives NULL
+    fields and its text in ``corrupt``.  With ``infer`` the schema is
+    inferred by Spark's JSON reader instead, which costs a full extra pass
     over the files; the four post fields must then be present.
     """
-    schema = T.StructType(POST_FIELDS.fields + [T.StructField(corrupt_column, T.StringType())])
-    reader = spark.read if infer else spark.read.schema(schema)
-    posts = (reader
-             .option("recursiveFileLookup", "true")
-             .option("mode", "PERMISSIVE")
-             .option("columnNameOfCorruptRecord", corrupt_column)
-             .option("lineSep", "\n")
-             .json(path))
-    if corrupt_column not in posts.columns:
-        posts = posts.withColumn(corrupt_column, F.lit(None).cast("string"))
-    return posts.select("id", "created_at", "lang",
-                        F.col("entities.hashtags").alias("hashtags"), corrupt_column)
+    if infer:
+        schema = T.StructType(POST_FIELDS.fields + [T.StructField(corrupt_column, T.StringType())])
+        posts = (spark.read.option("recursiveFileLookup", "true")
+                 .option("mode", "PERMISSIVE")
+                 .option("columnNameOfCorruptRecord", corrupt_column)
+                 .option("lineSep", "\n")
+                 .json(path))
+        if corrupt_column not in posts.columns:
+            posts = posts.withColumn(corrupt_column, F.lit(None).cast("string"))
+        return posts.select("id", "created_at", "lang",
+                            F.col("entities.hashtags").alias("hashtags"), corrupt_column)
+    lines = (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n")
+             .text(path).where(~F.col("value").rlike("^\\s*$")))
+    is_object = F.expr("json_object_keys(value)").isNotNull()
+    post = F.from_json("value", POST_FIELDS)
+    return lines.select(
+        F.when(is_object, post["id"]).alias("id"),
+        F.when(is_object, post["created_at"]).alias("created_at"),
+        F.when(is_object, post["lang"]).alias("lang"),
+        F.when(is_object, post["entities"]["hashtags"]).alias("hashtags"),
+        F.when(~is_object, F.col("value")).alias(corrupt_column))

@@ -97,11 +97,12 @@ def test_json_posts_keep_big_ids_and_mark_corrupt_lines(spark, scratch):
     folder = os.path.join(scratch, "json", "deep")
     os.makedirs(folder)
     with open(os.path.join(folder, "part.jsonl"), "w") as out:
-        out.write("\n".join([POST, NOTICE, "", "   ", CUT, "17"]) + "\n")
+        out.write("\n".join([POST, NOTICE, "", "   ", "\t", CUT, "17", f"[{POST}]"]) + "\n")
     rows = json_posts(spark, os.path.join(scratch, "json")).collect()
-    assert len(rows) == 4
+    assert len(rows) == 5
     assert [r["id"] for r in rows if r["corrupt"] is None] == [BIG_ID, None]
-    assert sorted(r["corrupt"] for r in rows if r["corrupt"] is not None) == ["17", CUT]
+    assert sorted(r["corrupt"] for r in rows if r["corrupt"] is not None) == sorted(
+        ["17", CUT, f"[{POST}]"])
 
 
 def test_manifest_file(spark, scratch):
