@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hashpulse.llm import language_id, quality_rules
 from hashpulse.llm.near_duplicates import near_duplicates
 from hashpulse.llm.repeated_passages import repeated_passages, without_passages
+from hashpulse.llm.staging import staged
 from hashpulse.sources.tables import read_table
 
 
@@ -20,3 +22,24 @@ def cut_repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents")
     cut = without_passages(docs, repeated_passages(docs, span=50))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def predicted_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of each document, learned from three quarters of the documents with a known one."""
+    docs = read_table(spark, tables_dir, "documents").withColumn(
+        "held_out", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)))
+    found = language_id.identify(docs, language_id.learn(docs.where("not held_out")))
+    return found.select(
+        "doc_id", F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False)).alias("held_out"),
+        "lang_pred", "score", "rejected")
+
+
+def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that fail fixed limits, or cutoffs learned from labelled documents of their language."""
+    docs = read_table(spark, tables_dir, "documents").select(
+        "doc_id", "text", F.coalesce("lang", F.lit("")).alias("stratum"))
+    measured = staged(quality_rules.measured(docs).withColumn(
+        "base_failed", F.expr("n_words < 10 or 100 * n_repeat_words > 20 * n_words")), "measures")
+    labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
+    chosen = quality_rules.cutoffs(measured.where("not base_failed").join(labels, "doc_id"))
+    return measured.withColumn("kept", ~F.col("base_failed") & quality_rules.passes(chosen)).drop("stratum")
