@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hashpulse.llm import words as W
 from hashpulse.llm.components import components
 from hashpulse.llm.sketches import band_hashes, sketch_sets
-from hashpulse.llm.staging import staged
+from hashpulse.llm.staging import small, staged
 
 #: Coordinates of a sketch, and the accepted chance that a pair just similar enough shares no band.
 SKETCH_SIZE = 120
@@ -110,8 +110,8 @@ def _links(texts: DataFrame, sketches: DataFrame, k: int, percent: int) -> DataF
     each = sketches.select("doc_id", "n_shingles", F.posexplode("bands").alias("band", "hash"))
     shared = each.groupBy("band", "hash").agg(F.count("*").alias("members")).where("members > 1")
     members = staged(each.join(shared, ["band", "hash"]), "buckets")
-    company = members.groupBy("doc_id").agg(F.sum("members").alias("company"))
-    sets = staged(texts.join(company.select("doc_id"), "doc_id", "left_semi")
+    company = staged(members.groupBy("doc_id").agg(F.sum("members").alias("company")), "company")
+    sets = staged(texts.join(small(company.select("doc_id")), "doc_id", "left_semi")
                   .mapInArrow(_with_sets(k), "doc_id long, shingles binary"), "shingles")
 
     centres = members.join(company, "doc_id").groupBy("band", "hash").agg(
@@ -134,13 +134,15 @@ def _links(texts: DataFrame, sketches: DataFrame, k: int, percent: int) -> DataF
     alone = held.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("alone"))
     room = apart.join(alone, "doc_id", "left").withColumn(
         "room", F.col("n_shingles") - F.coalesce("alone", F.lit(0))).drop("alone", "n_shingles").join(
-        sketches.select("doc_id", "n_shingles"), "doc_id")
+        sketches.select("doc_id", "n_shingles", "bands"), "doc_id")
     room = staged(room.where(100 * F.col("room") >= percent * F.col("n_shingles")), "room")
     one, other = room.alias("one"), room.alias("other")
     most = F.least("one.room", "other.room")
+    first_shared = F.array_position(F.zip_with("one.bands", "other.bands", lambda x, y: x == y), True) - 1
     rest = one.join(other, (F.col("one.band") == F.col("other.band")) & (F.col("one.hash") == F.col("other.hash"))
                     & (F.col("one.doc_id") > F.col("other.doc_id")) & (F.col("one.group") != F.col("other.group"))
-                    & (100 * most >= percent * (F.col("one.n_shingles") + F.col("other.n_shingles") - most)))
+                    & (100 * most >= percent * (F.col("one.n_shingles") + F.col("other.n_shingles") - most))
+                    & (F.col("one.band") == first_shared))
     rest = rest.select(F.col("one.doc_id").alias("a"), F.col("other.doc_id").alias("b")).distinct()
     return links.unionByName(_confirmed(rest, sets, percent))
 

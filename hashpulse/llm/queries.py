@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.llm import language_id, quality_rules
 from hashpulse.llm.near_duplicates import near_duplicates
 from hashpulse.llm.repeated_passages import repeated_passages, without_passages
+from hashpulse.llm.secret_scan import secret_spans
 from hashpulse.llm.staging import staged
+from hashpulse.llm.url_rules import judge_urls
 from hashpulse.sources.tables import read_table
 
+#: Hosts with path prefixes, and what holds under them.
+URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
+
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share at least 85 of 100 five-word shingles."""
@@ -43,3 +48,26 @@ def quality_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels").select("doc_id", "quality")
     chosen = quality_rules.cutoffs(measured.where("not base_failed").join(labels, "doc_id"))
     return measured.withColumn("kept", ~F.col("base_failed") & quality_rules.passes(chosen)).drop("stratum")
+
+
+def secrets_found(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts and places of secrets in each document."""
+    found = secret_spans(read_table(spark, tables_dir, "documents"))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    return found.select(
+        "doc_id", *(F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in ("assign", "access", "hex")),
+        F.sha2(joined(of_kind("assign", "access", "hex")), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page may be used, by the rules for its host and path."""
+    rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hashpulse.sources.tables import new_work_dir
 
@@ -16,3 +17,16 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     folder = f"{new_work_dir(rows.sparkSession, purpose)}/rows"
     rows.write.parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+#: Rows of a few numbers each that are sent to every executor at most.
+SMALL_ROWS = 4_000_000
+
+
+def small(keys: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
+    """``keys`` with a hint to broadcast them, if they are counted to be ``rows`` at most; else as they are.
+
+    For staged keys of one or two numbers a row, so that the larger side of a join
+    need not be shuffled; beyond the bound Spark shuffles both sides.
+    """
+    return F.broadcast(keys) if keys.count() <= rows else keys

@@ -140,3 +140,8 @@ def whole_runs(first: np.ndarray, k: int) -> np.ndarray:
 def per_text(marks: np.ndarray, first: np.ndarray) -> np.ndarray:
     """How many of the marks, one for each word or byte, each text has."""
     return np.diff(np.concatenate([[0], np.cumsum(marks, dtype=np.int64)])[first])
+
+
+def characters(data: np.ndarray) -> int:
+    """The number of characters in UTF-8 bytes."""
+    return int(np.count_nonzero((data & 0xC0) != 0x80))
