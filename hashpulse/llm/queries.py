@@ -6,12 +6,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hashpulse.llm import language_id, quality_rules
+from hashpulse.llm.benchmark_overlap import benchmark_overlap
 from hashpulse.llm.near_duplicates import near_duplicates
 from hashpulse.llm.repeated_passages import repeated_passages, without_passages
 from hashpulse.llm.secret_scan import secret_spans
+from hashpulse.llm.similar_lines import similar_lines, without_lines
 from hashpulse.llm.staging import staged
+from hashpulse.llm.token_files import read_tokens, tokenizer_file, write_tokens
 from hashpulse.llm.url_rules import judge_urls
-from hashpulse.sources.tables import read_table
+from hashpulse.llm.word_table import encode_words
+from hashpulse.sources.tables import new_work_dir, read_table
 
 #: Hosts with path prefixes, and what holds under them.
 URL_RULES = [("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow")]
@@ -71,3 +75,31 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "rule string, verdict string")
     pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
     return judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that hold ten words in a row of a benchmark item, or a whole shorter item."""
+    found = benchmark_overlap(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def token_places(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The corpus as binary token files, and where each document stands in them."""
+    folder = f"{new_work_dir(spark, 'tokens')}/corpus"
+    write_tokens(read_table(spark, tables_dir, "documents"), folder, tokenizer_file("byte_bpe_50k.json"), end=0)
+    return read_tokens(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def line_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without lines that are nearly the same as an earlier line."""
+    docs = read_table(spark, tables_dir, "documents")
+    return without_lines(docs, similar_lines(docs))
+
+
+def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of each document's token ids and of the text that they decode to."""
+    found = encode_words(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                        F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
