@@ -18,6 +18,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -41,12 +42,22 @@ def _dealt(words: set[bytes]) -> list[list[bytes]]:
     return shares
 
 
+def _compressed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts are shuffled in zstandard frames, which are a third smaller than Spark's own shuffle blocks."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    for batch in batches:
+        packed = [compress(text.as_buffer()) if text.is_valid else None for text in batch["text"]]
+        yield pa.RecordBatch.from_arrays(
+            [batch["block"], batch["doc_id"], pa.array(packed, pa.binary())], ["block", "doc_id", "text"])
+
+
 def _listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     found: dict[int, set[bytes]] = {}
+    decompress = zstandard.ZstdDecompressor().decompress
     for batch in batches:
         for block, text in zip(batch["block"].to_pylist(), batch["text"]):
             if text.is_valid:
-                found.setdefault(block, set()).update(text.as_buffer().to_pybytes().split())
+                found.setdefault(block, set()).update(decompress(text.as_buffer()).split())
     for block, words in found.items():
         lists = [(share, b" ".join(words)) for share, words in enumerate(_dealt(words)) if words]
         yield pa.RecordBatch.from_arrays(
@@ -103,7 +114,8 @@ def _encoded(definition: str):
 
 def _assembled(pieces: list[str]):
     def run(docs: pa.Table, coded: pa.Table) -> pa.Table:
-        texts = [text.as_buffer().to_pybytes().split() if text.is_valid else [] for text in docs["text"]]
+        decompress = zstandard.ZstdDecompressor().decompress
+        texts = [decompress(text.as_buffer()).split() if text.is_valid else [] for text in docs["text"]]
         lists = _dealt(set().union(*texts))
         ids_of: dict[bytes, bytes] = {}
         text_of: dict[bytes, str] = {}
@@ -141,10 +153,11 @@ def encode_words(docs: DataFrame, tokenizer: str) -> DataFrame:
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = max(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // BLOCK_BYTES))
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).alias("block")
-    dealt = docs.select(block, "doc_id", "text").repartition(blocks, "block")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    dealt = docs.select(block, "doc_id", "text").mapInArrow(
+        _compressed, f"block long, doc_id {kind}, text binary").repartition(blocks, "block")
     coded = (dealt.mapInArrow(_listed, "block long, share int, words binary").repartition("share")
              .mapInArrow(_encoded(definition),
                          "block long, share int, count_control binary, counts binary, id_control binary, ids binary"))
-    kind = docs.schema["doc_id"].dataType.simpleString()
     return dealt.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(
         _assembled(pieces), f"doc_id {kind}, ids binary, decoded string")
