@@ -35,6 +35,18 @@ def _words(content: Column) -> Column:
     return F.array_remove(F.array_distinct(F.split(content, r"[\x20\x09-\x0D]+")), "")
 
 
+def _hashed(content: Column) -> Column:
+    return F.transform(_words(content), lambda word: F.xxhash64(word))
+
+
+def _parity(words: str, half: int) -> Column:
+    """One half of 128 bits; each word flips the one that its hash picks, so that equal words cancel out."""
+    def flip(word: Column) -> Column:
+        here = F.shiftright(word, 22).bitwiseAND(1).bitwiseXOR(half)
+        return F.call_function("shiftleft", here, F.shiftright(word, 16).bitwiseAND(63).cast("int"))
+    return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(flip(word)))
+
+
 def _rarity(docs: DataFrame) -> Column:
     """A constant array: for each class of words, a number that grows with how often they occur."""
     word = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
@@ -50,7 +62,8 @@ def _room(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
     total, both = a["size"] + b["size"], 100 + percent
     return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
             & (both * (1 + F.least(a["size"] - a["nth"], b["size"] - b["nth"])) >= percent * total)
-            & (both * F.bit_count(a["bits"].bitwiseXOR(b["bits"])) <= (100 - percent) * total))
+            & (both * (F.bit_count(a["bits"].bitwiseXOR(b["bits"])) + F.bit_count(a["more_bits"].bitwiseXOR(b["more_bits"])))
+               <= (100 - percent) * total))
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
@@ -58,7 +71,7 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     pairs = staged(pairs.distinct(), "pairs")
     places = pairs.select(*_PLACE).union(pairs.select("early_doc_id", "early_line")).distinct()
     words = staged(_lines(docs).join(small(staged(places, "places")), _PLACE, "left_semi")
-                   .select(*_PLACE, _words(F.col("content")).alias("words")), "words")
+                   .select(*_PLACE, _hashed(F.col("content")).alias("words")), "words")
     early = words.select(F.col("doc_id").alias("early_doc_id"), F.col("line").alias("early_line"),
                          F.col("words").alias("early_words"))
     shared = F.size(F.array_intersect("words", "early_words"))
@@ -78,26 +91,25 @@ def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> D
     without ``doc_id``.
     """
     docs = docs.select("doc_id", "text")
-    lines = _lines(docs).where(F.size(F.split(F.trim("content"), " +")) >= least_words)
+    lines = _lines(docs).where(F.size(F.split("content", r"[\x20\x09-\x0D]+", least_words)) >= least_words)
     marked = lines.select(*_PLACE, F.xxhash64("content").alias("mark"), F.length("content").alias("length"))
     firsts = marked.groupBy("mark", "length").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
     copies = staged(marked.join(firsts.where("n > 1"), ["mark", "length"])
                     .where(F.struct(*_PLACE) > F.col("first")).select(*_PLACE), "copies")
 
-    hashed = F.transform(_words(F.col("content")), lambda word: F.xxhash64(word))
     rarity = _rarity(docs)
-    ranked = F.array_sort(F.transform(hashed, lambda h: F.shiftleft(
+    ranked = F.sort_array(F.transform(_hashed(F.col("content")), lambda h: F.shiftleft(
         F.get(rarity, h.bitwiseAND(CLASSES - 1).cast("int")).cast("long"), 48).bitwiseOR(h.bitwiseAND((1 << 48) - 1))))
     sized = lines.join(small(copies), _PLACE, "left_anti").select(*_PLACE, ranked.alias("words")).select(
         *_PLACE, F.size("words").alias("size"), "words",
-        F.aggregate("words", F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(_bit(word))).alias("bits"))
+        _parity("words", 0).alias("bits"), _parity("words", 1).alias("more_bits"))
     prefix = F.expr(f"slice(words, 1, size - cast(ceil({percent} * size / 100) as int) + 1)")
     rows = sized.where(F.col("size") >= least_words).select(
-        *_PLACE, "size", "bits", F.posexplode(prefix).alias("nth", "word")).withColumn("nth", F.col("nth") + 1)
+        *_PLACE, "size", "bits", "more_bits", F.posexplode(prefix).alias("nth", "word")).withColumn("nth", F.col("nth") + 1)
 
-    own = {name: F.col(name) for name in ("size", "nth", "bits")}
+    own = {name: F.col(name) for name in ("size", "nth", "bits", "more_bits")}
     by_word = Window.partitionBy("word").orderBy(*_PLACE)
-    first = F.first(F.struct(*_PLACE, "size", "nth", "bits")).over(
+    first = F.first(F.struct(*_PLACE, "size", "nth", "bits", "more_bits")).over(
         by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     shared = rows.withColumns({"first": first, "before": F.lag("doc_id").over(by_word), "after": F.lead("doc_id").over(by_word)})
     shared = shared.where("before is not null or after is not null")
@@ -119,11 +131,6 @@ def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> D
     return copies.union(followers).union(_similar(met, docs, percent)).distinct()
 
 
-def _bit(word: Column) -> Column:
-    """One of 64 bits, picked by the word."""
-    return F.call_function("shiftleft", F.lit(1).cast("long"), word.bitwiseAND(63).cast("int"))
-
-
 def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     """``docs`` without the lines in ``removed`` (``doc_id``, ``line``), which :func:`similar_lines` finds.
 
