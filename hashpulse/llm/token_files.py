@@ -18,7 +18,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
+from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -49,8 +49,9 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return fours[starts] & _MASKS[lengths]
 
 
-def _counted(encoder: WordwiseEncoder, end: int):
+def _counted(shared: Broadcast, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder: WordwiseEncoder = shared.value
         counts = np.zeros(encoder.size, np.int64)
         for batch in batches:
             for text in batch["text"]:
@@ -61,8 +62,9 @@ def _counted(encoder: WordwiseEncoder, end: int):
     return run
 
 
-def _packed(encoder: WordwiseEncoder, end: int, rank_of: np.ndarray):
+def _packed(shared: Broadcast, end: int, rank_of: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder: WordwiseEncoder = shared.value
         part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []
@@ -90,14 +92,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) ->
     spark = docs.sparkSession
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     encoder = WordwiseEncoder.from_file(tokenizer)
-    ranked = (texts.select("text").mapInArrow(_counted(encoder, end), "id long, n long").groupBy("id")
+    shared = spark.sparkContext.broadcast(encoder)
+    ranked = (texts.select("text").mapInArrow(_counted(shared, end), "id long, n long").groupBy("id")
               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").select("id").toPandas()["id"].to_numpy(np.int64))
     rank_of = np.zeros(encoder.size, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
     spark.createDataFrame([(ranked.astype("<u4").tobytes(),)], "ids binary").coalesce(1).write.parquet(f"{folder}/ranks")
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_packed(encoder, end, rank_of), _ROW_SQL).write.parquet(f"{folder}/documents"))
+     .mapInArrow(_packed(shared, end, rank_of), _ROW_SQL).write.parquet(f"{folder}/documents"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

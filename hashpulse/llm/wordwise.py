@@ -1,4 +1,4 @@
-"""Byte-level BPE that encodes each word once for each task."""
+"""Byte-level BPE that encodes a word once and remembers it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import re
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Words that a task remembers; it starts anew when they are more.
+#: Words that a worker remembers; it starts anew when they are more.
 REMEMBERED = 1_000_000
 
 #: A blank between two other characters: no token reaches across it from the left.
@@ -19,7 +19,8 @@ class WordwiseEncoder:
 
     Such tokenizers split texts before they merge bytes, and a single blank always
     begins a new part.  So the parts between single blanks are encoded on their own and
-    remembered, and a text's ids are those of its parts in a row.
+    remembered, and a text's ids are those of its parts in a row.  Sent as a broadcast
+    variable, an encoder serves all tasks of a Python worker with what it remembers.
     """
 
     def __init__(self, definition: str) -> None:
