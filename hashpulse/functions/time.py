@@ -16,19 +16,22 @@ from pyspark.sql import functions as F
 # English three-letter month abbreviations, January to December.
 MONTHS = "JanFebMarAprMayJunJulAugSepOctNovDec"
 
+# In the patterns below, (?s) and (?!.) allow nothing after the last character,
+# while $ would allow a line feed.
+
 # A well-formed post time: weekday, month, two-digit day, 24-hour time,
 # signed four-digit offset and four-digit year, separated by single blanks.
 POST_TIME_PATTERN = (
-    "^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
+    "(?s)^(Mon|Tue|Wed|Thu|Fri|Sat|Sun) "
     "(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec) "
-    "[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}$"
+    "[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2} [+-][0-9]{4} [0-9]{4}(?!.)"
 )
 
 # A stored hour label 'yyyy-M-d H:mm', padded or not.
-HOUR_LABEL_PATTERN = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}$"
+HOUR_LABEL_PATTERN = "(?s)^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{2}(?!.)"
 
 # A stored day label 'yyyy-M-d', padded or not.
-DAY_LABEL_PATTERN = "^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+DAY_LABEL_PATTERN = "(?s)^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}(?!.)"
 
 HOUR_LABEL_FORMAT = "yyyy-M-d H:00"
 DAY_LABEL_FORMAT = "yyyy-M-d"

@@ -492,15 +492,17 @@ def tier_freshness(spark: SparkSession, tables_dir: str,
 
 
 def late_arrival_profile(spark: SparkSession, tables_dir: str, late_hours: int = 2) -> DataFrame:
-    """Per archive: clean posts, how many arrived ``late_hours`` or more after their hour
+    """Per archive: clean posts by their first delivery, how many arrived ``late_hours`` or more after their hour
     ended, and the late share, to tune the streaming lateness rule."""
     tweets = _tweets(spark, tables_dir).withColumn("archive", archive_of("source_file"))
     clean = posts.clean_posts(tweets, keep=("archive", "received_at")).select(
-        "archive", "received_at", post_hour("created_at").alias("hour_ts"))
+        "id", "received_at", "archive", post_hour("created_at").alias("hour_ts"))
+    delivery = F.struct("received_at", "archive", "hour_ts")
+    clean = (clean.where(F.col("hour_ts").isNotNull()).groupBy("id")
+             .agg(F.min(delivery).alias("first")).select("first.*"))
     limit_us = (late_hours + 1) * 3600 * 1_000_000
     late = F.unix_micros("received_at") >= ntz_micros("hour_ts") + F.lit(limit_us)
-    return (clean.where(F.col("hour_ts").isNotNull())
-            .groupBy("archive")
+    return (clean.groupBy("archive")
             .agg(F.count(F.lit(1)).alias("posts"),
                  F.count(F.when(late, 1)).alias("late_posts"))
             .withColumn("late_share", F.round(F.col("late_posts") / F.col("posts"), 6)))

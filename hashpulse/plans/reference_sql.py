@@ -605,9 +605,10 @@ SELECT 'day', count(DISTINCT keyword)::BIGINT, min(hour_ts), max(hour_ts) FROM c
 
 LATE_ARRIVAL_PROFILE_SQL = f"""
 WITH c AS (
-  SELECT split_part(source_file, '/', 1) AS archive, received_at,
+  SELECT id, split_part(source_file, '/', 1) AS archive, received_at,
          date_trunc('hour', {_parsed('created_at')}) AS hour_ts
-  FROM tweets WHERE lang = 'en' AND len(entities.hashtags) > 0)
+  FROM tweets WHERE lang = 'en' AND len(entities.hashtags) > 0 AND hour_ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY received_at, archive, hour_ts) = 1)
 SELECT archive, count(*)::BIGINT AS posts,
        count(*) FILTER (WHERE timezone('UTC', received_at) >= hour_ts + INTERVAL 3 HOUR)::BIGINT
          AS late_posts,

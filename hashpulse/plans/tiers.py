@@ -55,7 +55,9 @@ KEYWORD_BLOOM_FILTER = {
 }
 
 RUN_TIER_SCHEMA = "keyword string, hour_ts timestamp_ntz, n bigint, batch_id string"
-WEEK_TIER_SCHEMA = "keyword string, hour_ts timestamp_ntz, n bigint, day date, batch_id string"
+WEEK_TIER_SCHEMA = ("keyword string, hour_ts timestamp_ntz, n bigint, "
+                    "generation int, day date, batch_id string")
+WEEK_COLUMNS = ["batch_id", "keyword", "hour_ts", "n"]
 DAY_TIER_SCHEMA = ("keyword string, payload string, written_at timestamp, "
                    "expires_at timestamp, load_seq bigint")
 REJECT_SCHEMA = f"{CLEAN_POST_DDL}, reason string, batch_id string"
@@ -165,6 +167,17 @@ def day_hourly_of(env: DataFrame) -> DataFrame:
     return posts.count_mentions(posts.mentions(day_posts))
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    """Whether a tier has been written; any failure but a missing path is raised."""
+    try:
+        spark.read.schema("n bigint").parquet(path)
+    except AnalysisException as failure:
+        if failure.getCondition() == "PATH_NOT_FOUND":
+            return False
+        raise
+    return True
+
+
 # --- writers ----------------------------------------------------------------------
 
 def _write_partitioned(df: DataFrame, path: str, partition_by: list[str], codec: str,
@@ -191,18 +204,39 @@ def write_history(run_counts: DataFrame, path: str, codec: str = HISTORY_CODEC)
 
 
 def write_week(run_counts: DataFrame, path: str, as_of: Column, codec: str = WEEK_CODEC) -> None:
-    """Store the last seven days of per-run counts in the week tier, by day and run."""
-    recent = run_counts.where(in_window(F.col("hour_ts"), as_of, 7))
-    _write_partitioned(recent.select("batch_id", "keyword", "hour_ts", "n",
-                                     F.to_date("hour_ts").alias("day")),
-                       path, ["day", "batch_id"], codec, ["keyword", "hour_ts"])
+    """Store the last seven days of per-run counts in the week tier.
+
+    The tier is small, so each load writes a new generation of it: the new runs'
+    rows in the window, and those of other runs that are not a week old yet.
+    A run that is loaded again is replaced whole, also on days it no longer has,
+    and readers stop seeing rows that have expired.
+    """
+    spark = run_counts.sparkSession
+    recent = run_counts.where(in_window(F.col("hour_ts"), as_of, 7)).select(*WEEK_COLUMNS)
+    if _exists(spark, path):
+        stored = read_week_runs(spark, path).where(F.col("hour_ts") >= as_of - F.expr("INTERVAL 7 DAYS"))
+        recent = recent.unionByName(
+            stored.join(run_counts.select("batch_id").distinct(), "batch_id", "left_anti").select(*WEEK_COLUMNS))
+    write_week_rows(recent, path, codec)
 
 
 def write_week_rows(rows: DataFrame, path: str, codec: str = WEEK_CODEC) -> None:
-    """Store per-run rows in the week tier as they are, by day and run (no window)."""
-    _write_partitioned(rows.select("batch_id", "keyword", "hour_ts", "n",
-                                   F.to_date("hour_ts").alias("day")),
-                       path, ["day", "batch_id"], codec, ["keyword", "hour_ts"])
+    """Make these per-run rows the week tier's whole contents, by day and run (no window).
+
+    They become its newest generation.  An empty one holds a row without keyword,
+    which readers leave out.
+    """
+    spark = rows.sparkSession
+    last = (spark.read.schema(WEEK_TIER_SCHEMA).parquet(path).agg(F.max("generation")).first()[0]
+            if _exists(spark, path) else 0)
+    rows = rows.select(*WEEK_COLUMNS)
+    if rows.isEmpty():
+        rows = spark.range(1).select(
+            F.lit("").alias("batch_id"), F.lit(None).cast("string").alias("keyword"),
+            F.lit(None).cast("timestamp_ntz").alias("hour_ts"), F.lit(0).cast("bigint").alias("n"))
+    _write_partitioned(
+        rows.select("*", F.to_date("hour_ts").alias("day"), F.lit((last or 0) + 1).alias("generation")),
+        path, ["generation", "day", "batch_id"], codec, ["keyword", "hour_ts"])
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
@@ -212,11 +246,9 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 def next_load_seq(spark: SparkSession, path: str) -> int:
     """The sequence number of the next day-tier load (1 for an empty store)."""
-    try:
-        last = spark.read.schema(DAY_TIER_SCHEMA).parquet(path).agg(F.max("load_seq")).first()[0]
-    except AnalysisException:
+    if not _exists(spark, path):
         return 1
-    return (last or 0) + 1
+    return (spark.read.schema(DAY_TIER_SCHEMA).parquet(path).agg(F.max("load_seq")).first()[0] or 0) + 1
 
 
 def day_entries(day_hourly: DataFrame, written_at: Column) -> DataFrame:
@@ -246,9 +278,15 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
         "batch_id", "keyword", "hour_ts", "n")
 
 
+def _current_week(spark: SparkSession, path: str) -> DataFrame:
+    stored = spark.read.schema(WEEK_TIER_SCHEMA).parquet(path)
+    newest = stored.agg(F.max("generation")).first()[0]
+    return stored.where((F.col("generation") == newest) & F.col("keyword").isNotNull())
+
+
 def read_week_runs(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(WEEK_TIER_SCHEMA).parquet(path).select(
-        "batch_id", "keyword", "hour_ts", "n")
+    """Per-run rows of the week tier's newest generation."""
+    return _current_week(spark, path).select(*WEEK_COLUMNS)
 
 
 def summed(run_rows: DataFrame) -> DataFrame:
@@ -315,9 +353,9 @@ def retain_week(spark: SparkSession, source: str, target: str, as_of: Column) ->
     the exact hour filter runs.  The source folder is left untouched.
     """
     cut = as_of - F.expr("INTERVAL 7 DAYS")
-    stored = spark.read.schema(WEEK_TIER_SCHEMA).parquet(source)
+    stored = _current_week(spark, source)
     kept = stored.where((F.col("day") >= F.to_date(cut)) & (F.col("hour_ts") >= cut))
-    _write_partitioned(kept, target, ["day", "batch_id"], WEEK_CODEC, ["keyword", "hour_ts"])
+    write_week_rows(kept, target)
 
 
 def compact_day(spark: SparkSession, source: str, target: str, as_of: Column) -> None:

@@ -50,7 +50,7 @@ def read_manifest(spark, path: str) -> DataFrame:
 
 def _open(root: str, archive: str):
     import pyarrow.fs as pafs
-    uri = f"{root.rstrip('/')}/{archive}"
+    uri = f"{root.rstrip('/')}/{archive}".replace("s3a://", "s3://", 1)
     fs, path = pafs.FileSystem.from_uri(uri if "://" in uri else f"file://{uri}")
     return fs.open_input_file(path)
 
@@ -67,7 +67,7 @@ def _list_members(root: str):
             for archive in pdf["archive"]:
                 try:
                     handle = _open(root, archive)
-                except (FileNotFoundError, OSError):
+                except FileNotFoundError:  # any other failure ends the task, so that Spark tries again
                     rows.append(("missing_archive", archive, None, None, None))
                     continue
                 with handle, tarfile.open(fileobj=handle, mode="r:") as tar:
@@ -79,6 +79,10 @@ def _list_members(root: str):
     return run
 
 
+class ReadFailed(RuntimeError):
+    """The store failed while a member was read; unlike damaged data, another try may succeed."""
+
+
 class _MemberSlice(io.RawIOBase):
     """A read-only view of ``size`` bytes at ``offset`` of an open archive file."""
 
@@ -92,7 +96,10 @@ class _MemberSlice(io.RawIOBase):
     def readinto(self, buffer) -> int:
         if self._left <= 0:
             return 0
-        chunk = self._handle.read(min(len(buffer), self._left))
+        try:
+            chunk = self._handle.read(min(len(buffer), self._left))
+        except OSError as failure:
+            raise ReadFailed(str(failure)) from failure
         buffer[:len(chunk)] = chunk
         self._left -= len(chunk)
         return len(chunk)
@@ -113,10 +120,10 @@ def _read_members(root: str, batch_rows: int):
                 if item.kind != "member":
                     rows.append((item.kind, item.archive, None, None, None))
                     continue
-                try:
-                    with _open(root, item.archive) as handle:
-                        member = io.BufferedReader(
-                            _MemberSlice(handle, int(item.offset), int(item.size)))
+                number = 0
+                with _open(root, item.archive) as handle:
+                    member = io.BufferedReader(_MemberSlice(handle, int(item.offset), int(item.size)))
+                    try:
                         with bz2.BZ2File(member) as lines:
                             for number, raw in enumerate(lines, start=1):
                                 text = raw[:-1] if raw.endswith(b"\n") else raw
@@ -124,8 +131,8 @@ def _read_members(root: str, batch_rows: int):
                                              text.decode("utf-8", errors="replace")))
                                 if len(rows) >= batch_rows:
                                     yield flush()
-                except (OSError, EOFError, ValueError):
-                    rows.append(("unreadable_member", item.archive, item.member, None, None))
+                    except (OSError, EOFError, ValueError):
+                        rows.append(("unreadable_member", item.archive, item.member, number, None))
         if rows:
             yield flush()
     return run
@@ -137,7 +144,8 @@ def unpack_archives(archives: DataFrame, root: str, batch_rows: int = BATCH_ROWS
     ``kind`` is ``line`` for each line of each ``.json.bz2`` member (empty
     and cut-short lines included, text unchanged), ``missing_archive`` for
     a name with no file, ``unreadable_member`` for a member that does not
-    decompress.
+    decompress to its end, with the number of its last good line (0 for none).
+    A store that cannot be read fails the job.
 
     Two steps: one task per archive lists its members (headers only), then
     the members are spread over tasks and decompressed, so an archive that

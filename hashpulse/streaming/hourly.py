@@ -119,9 +119,9 @@ def feed_tiers(posts: DataFrame, layout, as_of: Column, checkpoint: str,
     Redelivered posts are dropped within ``redelivery_horizon`` of their
     first delivery, so runs are disjoint and tiers count each post once.
     Each micro-batch is a run ``stream-<epoch>``: it replaces its own
-    partitions in history and week, and refreshes the day entries of every
-    keyword it touched from the week tier's last day (a partition-pruned
-    read of two day folders, whatever the size of history).
+    rows in history and week, and refreshes the day entries of every keyword it
+    touched from the week tier's last day.  Day entries take the next place in
+    the order that batch loads use too, so neither hides the other's keywords.
     """
     from hashpulse.operators import posts as post_ops
     from hashpulse.plans import tiers
@@ -141,14 +141,11 @@ def feed_tiers(posts: DataFrame, layout, as_of: Column, checkpoint: str,
         tiers.write_history(counts, layout.history)
         tiers.write_week(counts, layout.week, as_of)
         touched = counts.select("keyword").distinct()
-        recent = (spark.read.schema(tiers.WEEK_TIER_SCHEMA).parquet(layout.week)
-                  .where(F.col("day") >= F.to_date(as_of - F.expr("INTERVAL 1 DAY"))))
+        recent = tiers.read_week_runs(spark, layout.week)
         day_rows = (tiers.summed(recent.where(tiers.in_window(F.col("hour_ts"), as_of, 1)))
                     .join(touched, "keyword", "left_semi"))
         entries = tiers.day_entries(day_rows, F.current_timestamp())
-        (entries.withColumn("load_seq", F.lit(epoch + 1).cast("bigint"))
-         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("load_seq").parquet(layout.day))
+        tiers.write_day(entries, layout.day, tiers.next_load_seq(spark, layout.day))
         counts.unpersist()
 
     query = (fresh.writeStream.foreachBatch(write)

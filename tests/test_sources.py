@@ -11,6 +11,8 @@ import json
 import os
 import tarfile
 
+import pytest
+
 from hashpulse.sources import archives
 from hashpulse.sources.files import bz2_tree_lines, json_posts
 
@@ -68,7 +70,7 @@ def test_unpack_and_ingest(spark, scratch):
         ("line", "a.tar/2022/10/01/00/00-00.json.bz2", 5),
         ("line", "b.tar/2022/10/02/00/00-00.json.bz2", 1),
         ("missing_archive", None, None),
-        ("unreadable_member", "a.tar/2022/10/01/00/00-03.json.bz2", None),
+        ("unreadable_member", "a.tar/2022/10/01/00/00-03.json.bz2", 0),
     ]
     out = os.path.join(scratch, "ingested")
     archives.ingest(names, root, out)
@@ -119,3 +121,11 @@ def test_json_posts_with_inferred_schema(spark, scratch):
         out.write("\n".join([POST, NOTICE]) + "\n")
     rows = json_posts(spark, folder, infer=True).collect()
     assert [r["id"] for r in rows] == [BIG_ID, None]
+
+
+def test_unreadable_store_fails_instead_of_reporting_missing_archives(spark, scratch):
+    """A folder in place of the archive can be opened by no reader, and is not a missing name."""
+    os.makedirs(f"{scratch}/a.tar")
+    names = spark.createDataFrame([("a.tar",)], "archive string")
+    with pytest.raises(Exception):
+        archives.unpack_archives(names, scratch).collect()

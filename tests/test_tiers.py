@@ -111,3 +111,22 @@ def test_compact_day_keeps_current_live_entries(spark, scratch):
         "Rain", "fog", "radar", "rain", "sun", "train"]
     tiers.compact_day(spark, layout.day, target + "2", utc_literal("2019-08-23 12:00"))
     assert sorted(r["keyword"] for r in tiers.read_day(spark, target + "2").collect()) == ["fog", "sun"]
+
+
+def test_week_load_replaces_whole_runs_and_expires_rows(spark, scratch):
+    path = f"{scratch}/week"
+
+    def load(rows, as_of):
+        counts = spark.createDataFrame(rows, "batch_id string, keyword string, hour string, n bigint")
+        counts = counts.selectExpr("batch_id", "keyword", "cast(hour as timestamp_ntz) as hour_ts", "n")
+        tiers.write_week(counts, path, ntz_literal(as_of))
+        return sorted((r["batch_id"], r["keyword"], str(r["hour_ts"]), r["n"])
+                      for r in tiers.read_week_runs(spark, path).collect())
+
+    load([("a", "rain", "2022-11-01 05:00:00", 2), ("a", "rain", "2022-11-02 05:00:00", 3),
+          ("b", "sun", "2022-11-03 05:00:00", 1)], "2022-11-04 00:00")
+    corrected = load([("a", "rain", "2022-11-02 05:00:00", 4)], "2022-11-04 00:00")
+    assert corrected == [("a", "rain", "2022-11-02 05:00:00", 4), ("b", "sun", "2022-11-03 05:00:00", 1)]
+    later = load([("c", "fog", "2022-11-09 05:00:00", 7)], "2022-11-10 00:00")
+    assert later == [("b", "sun", "2022-11-03 05:00:00", 1), ("c", "fog", "2022-11-09 05:00:00", 7)]
+    assert load([("d", "fog", "2022-11-09 05:00:00", 7)], "2022-12-20 00:00") == []
