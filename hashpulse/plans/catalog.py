@@ -19,7 +19,7 @@ from hashpulse.functions.keys import bucket_key as make_bucket_key
 from hashpulse.functions.series_json import series_to_object_json, series_to_pairs_json
 from hashpulse.functions.time import (
     day_label, hour_label, ntz_literal, ntz_micros, parse_created_at, post_hour, utc_literal)
-from hashpulse.operators import lookup, posts, stored
+from hashpulse.operators import lookup, posts, related, stored
 from hashpulse.operators import trend as trend_ops
 from hashpulse.plans import tiers as t
 from hashpulse.plans import trends
@@ -220,6 +220,16 @@ def top_rising_keywords(spark: SparkSession, tables_dir: str, k: int = 20,
     return trends.top_rising_keywords(_hourly(spark, tables_dir), ntz_literal(as_of), k)
 
 
+def trend_timeline(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Every keyword's seven-day and all-time trend from day to day, to see when it turned."""
+    return trends.trend_timeline(_hourly(spark, tables_dir), ntz_literal(as_of))
+
+
+def related_keywords(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which hashtags are used together, and in how many posts."""
+    return related.related_keywords(_tweets(spark, tables_dir))
+
+
 # --- stored tiers ---------------------------------------------------------------
 
 def _history_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -384,6 +394,12 @@ def load_tiers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF)
     return t.tier_contents(spark, layout)
 
 
+def tier_keyword_trends(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
+    """Load the tiers, then look every searched keyword up in each and report its trend there, or a miss."""
+    keys = lookup.requested_keys(_searches(spark, tables_dir), drop_empty=True)
+    return trends.tier_keyword_trends(keys, load_tiers(spark, tables_dir, as_of))
+
+
 def rejected_tweets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean posts whose time does not read, written to a quarantine table and read back."""
     path = new_work_dir(spark, "rejected") + "/rejected"

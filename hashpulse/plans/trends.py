@@ -10,7 +10,7 @@ one window pass instead of three.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.operators import posts, stored, trend
@@ -86,11 +86,75 @@ def stored_trend(hourly: DataFrame) -> DataFrame:
     return trend.trend_table(hourly)
 
 
+def trend_timeline(hourly: DataFrame, as_of: Column) -> DataFrame:
+    """Each keyword's seven-day and all-time trend at every midnight up to ``as_of``.
+
+    A keyword has a row for each midnight with one of its hours in the seven days
+    before.  The last hour before that midnight then ends both trends, and the
+    all-time base is the keyword's second hour, if it came before.  Of one day, only
+    its first two hours and its last can be a base or an end, so only these are
+    repeated for the seven midnights that see the day.  Everything after the
+    counting runs on one partitioning by keyword.
+    """
+    series = Window.partitionBy("keyword").orderBy("hour_ts")
+    whole = series.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    day = Window.partitionBy("keyword", "day")
+    ends = (hourly.where(F.col("hour_ts") < as_of)
+            .select("*", F.to_date("hour_ts").alias("day"),
+                    F.nth_value(F.struct("hour_ts", "n"), 2).over(whole).alias("start"))
+            .select("*", F.row_number().over(day.orderBy("hour_ts")).alias("nth"),
+                    F.max("hour_ts").over(day).alias("last_of_day"))
+            .where((F.col("nth") <= 2) | (F.col("hour_ts") == F.col("last_of_day"))))
+    midnights = F.transform(F.sequence(F.lit(1), F.lit(7)),
+                            lambda i: F.date_add("day", i).cast("timestamp_ntz"))
+    seen = (ends.select("keyword", "hour_ts", "n", "start", F.explode(midnights).alias("day_end"))
+            .where(F.col("day_end") <= as_of))
+    week = trend.trend_table(seen, keys=("keyword", "day_end", "start"))
+    started = F.when(F.col("start.hour_ts") < F.col("day_end"), F.col("start.n"))
+    return week.withColumn("start_n", started).select(
+        "keyword", "day_end", F.col("percent").alias("week_percent"), F.col("direction").alias("week_direction"),
+        trend.trend_percent("start_n", "last_n").alias("history_percent"),
+        trend.trend_direction("start_n", "last_n").alias("history_direction"))
+
+
+def tier_keyword_trends(keys: DataFrame, contents: DataFrame) -> DataFrame:
+    """Each requested keyword's trend in every tier, or a miss.
+
+    ``keys`` holds distinct keywords; ``contents`` the tiers as readers see them
+    (``tier, keyword, hour_ts, n``).  Only requested keywords are trended.
+    """
+    found = trend.trend_table(contents.join(keys, "keyword", "left_semi"), keys=("keyword", "tier"))
+    asked = keys.select("keyword", F.explode(F.array(*map(F.lit, HORIZONS))).alias("tier"))
+    return asked.join(found, ["keyword", "tier"], "left").select(
+        "keyword", "tier", F.col("points").isNotNull().alias("found"), *TREND_COLUMNS)
+
+
+#: A keyword's searches are spread over this many join keys.
+SEARCH_SPREAD = 32
+
+
+def _answers(asked: DataFrame, answers: DataFrame) -> DataFrame:
+    """Searches left-joined to ``answers`` by ``keyword``, however often one keyword is asked.
+
+    Each answer is repeated for every part of its keyword's searches, so that no
+    task gets all searches of a popular one.  Answers are small: a few numbers each.
+    """
+    parts = F.sequence(F.lit(0), F.lit(SEARCH_SPREAD - 1))
+    return (asked.withColumn("_part", F.pmod(F.xxhash64("search_id"), F.lit(SEARCH_SPREAD)).cast("int"))
+            .join(answers.withColumn("_part", F.explode(parts)), ["keyword", "_part"], "left").drop("_part"))
+
+
 def day_entry_trends(day_cache: DataFrame) -> DataFrame:
-    """Trend of every cache entry's own series, keyed by the entry's columns."""
-    entry = ("key", "payload", "written_at")
-    decoded = stored.decode_entries(day_cache, keys=entry)
-    return trend.trend_table(decoded, keys=entry)
+    """Every cache entry with its own series' trend, without its payload.
+
+    ``entry`` numbers a keyword's entries by write time, then payload; entries
+    whose payload holds no series have NULL measures.
+    """
+    written = Window.partitionBy("key").orderBy("written_at", "payload", "expires_at")
+    entries = day_cache.select("key", "payload", "written_at", "expires_at", F.row_number().over(written).alias("entry"))
+    measured = trend.trend_table(stored.decode_entries(entries, keys=("key", "entry")), keys=("key", "entry"))
+    return (entries.drop("payload").join(measured, ["key", "entry"], "left")
+            .withColumnRenamed("key", "keyword"))
 
 
 def search_trends(searches: DataFrame, day_cache: DataFrame,
@@ -103,45 +167,35 @@ def search_trends(searches: DataFrame, day_cache: DataFrame,
     tiers.  A NULL or empty keyword, an unknown horizon or a keyword the tier
     lacks is a miss with ``found`` false and NULL measures.
 
-    Only searched keywords are trended: each tier is first semi-joined with
-    the distinct keywords asked of it, so the window work follows the search
-    log, not the size of the tiers.
+    Only searched keywords are trended, each once; a popular keyword's searches
+    are then spread over many tasks.
     """
     asked = searches.select("search_id", "keyword", "horizon", "asked_at")
     usable = F.col("keyword").isNotNull() & (F.col("keyword") != "")
-    measures = [F.col(c) for c in TREND_COLUMNS]
-
-    day = asked.where((F.col("horizon") == "day") & usable)
-    entry_cols = ["key", "payload", "written_at"]
-    cache = day_cache.select(*entry_cols, "expires_at")
-    live = ((cache["key"] == day["keyword"]) & (cache["written_at"] <= day["asked_at"])
-            & (cache["expires_at"].isNull() | (cache["expires_at"] > day["asked_at"])))
-    winners = (day.join(cache, live, "left")
-               .groupBy("search_id", "keyword", "horizon")
-               .agg(F.max_by(F.struct(*entry_cols), F.struct("written_at", "payload"))
-                    .alias("e")))
-    day_keys = day.select(F.col("keyword").alias("key")).distinct()
-    searched_entries = day_cache.join(day_keys, "key", "left_semi")
-    day_answers = (winners.select("search_id", "keyword", "horizon", "e.*")
-                   .join(day_entry_trends(searched_entries), on=entry_cols, how="left")
-                   .select("search_id", "keyword", "horizon", *measures))
+
+    def wanted(horizon: str) -> DataFrame:
+        return asked.where((F.col("horizon") == horizon) & usable)
+
+    def searched(rows: DataFrame, horizon: str, column: str = "keyword") -> DataFrame:
+        return rows.join(wanted(horizon).select(F.col("keyword").alias(column)).distinct(), column, "left_semi")
+
+    live = (F.col("written_at") <= F.col("asked_at")) & (
+        F.col("expires_at").isNull() | (F.col("expires_at") > F.col("asked_at")))
+    entry = F.when(live, F.struct("entry", *TREND_COLUMNS))
+    day_answers = (_answers(wanted("day"), day_entry_trends(searched(day_cache, "day", "key")))
+                   .groupBy("search_id", "keyword", "horizon").agg(F.max(entry).alias("e"))
+                   .select("search_id", "keyword", "horizon", *(F.col(f"e.{c}") for c in TREND_COLUMNS)))
 
     def tier_answers(horizon: str, hourly: DataFrame) -> DataFrame:
-        wanted = asked.where((F.col("horizon") == horizon) & usable)
-        searched = hourly.join(wanted.select("keyword").distinct(), "keyword", "left_semi")
-        return (wanted.join(stored_trend(searched), on="keyword", how="left")
-                .select("search_id", "keyword", "horizon", *measures))
+        return _answers(wanted(horizon), stored_trend(searched(hourly, horizon))).drop("asked_at")
 
     known = F.col("horizon").isin(*HORIZONS) & usable
-    misses = asked.where(~F.coalesce(known, F.lit(False))).select(
-        "search_id", "keyword", "horizon",
-        *[F.lit(None).cast(t).alias(c) for c, t in zip(
-            TREND_COLUMNS, ["bigint", "bigint", "bigint", "double", "string", "boolean"])])
+    misses = asked.where(~F.coalesce(known, F.lit(False))).select("search_id", "keyword", "horizon")
     answers = (day_answers.unionByName(tier_answers("week", week_hourly))
                .unionByName(tier_answers("history", history_hourly))
-               .unionByName(misses))
+               .unionByName(misses, allowMissingColumns=True))
     return answers.select("search_id", "keyword", "horizon",
-                          F.col("points").isNotNull().alias("found"), *measures)
+                          F.col("points").isNotNull().alias("found"), *TREND_COLUMNS)
 
 
 def tier_reconcile(week_hourly: DataFrame, history_hourly: DataFrame, as_of: Column) -> DataFrame:
