@@ -1,14 +1,17 @@
 """Lines that are nearly the same as an earlier line of any document.
 
 An exact set-similarity join of lines by their words.  Words are ordered by
-rarity; two lines that are similar enough share a word among the first, rarest
-words of both, their prefixes.  Of the lines that share such a word, only those go
-on whose lengths, whose positions of that word, and whose parity bitmaps leave room
-for the asked similarity.  What is left is compared word for word.
+rarity.  In that order, two lines that are similar enough have a few neighbouring
+words in common, a run, that begins among the first, rarest words of both, their
+prefixes (see :func:`run_length`).  Single words would do as well, but any large
+corpus has far more lines than words, so that each word would bring all too many
+lines together.  Of the lines that share a run, only those go on whose lengths and
+whose positions of that run leave room for the asked similarity.  What is left is
+compared word for word.
 
 A line that thousands repeat with small changes would give pairs without end.  So
-all lines with a word are first compared with the earliest of them, and only lines
-that stay after that meet each other.
+all lines with a run are first compared with the earliest of them.  Only lines that
+stay after that meet each other, if parity bitmaps of their words leave room, too.
 
 Everything is built-in expressions; no text leaves the JVM.
 """
@@ -57,21 +60,46 @@ def _rarity(docs: DataFrame) -> Column:
     return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
 
 
+def run_length(percent: int, least_words: int) -> int:
+    """Neighbouring words that similar lines surely share in the order of rarity, three at most.
+
+    If ``d`` words are in one of two lines only, they part the shared words into
+    ``d + 1`` runs at most.  Some run has ``r`` words if more than ``(r - 1) * (d + 1)``
+    are shared.
+    """
+    def sure(r: int, d: int) -> bool:
+        return max(-(-percent * d // (100 - percent)), least_words - d // 2) > (r - 1) * (d + 1)
+
+    if percent >= 100:
+        return min(3, least_words)
+    return max((r for r in (2, 3) if percent > (r - 1) * (100 - percent)
+                and all(sure(r, d) for d in range(200))), default=1)
+
+
 def _room(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
-    """Whether two lines may be similar, by their sizes, the places of a shared word and their bitmaps."""
-    total, both = a["size"] + b["size"], 100 + percent
+    """Whether two lines may be similar, by their sizes and the places of a shared run."""
+    most = F.least(a["nth"], b["nth"]) + F.least(a["size"] - a["nth"], b["size"] - b["nth"])
     return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
-            & (both * (1 + F.least(a["size"] - a["nth"], b["size"] - b["nth"])) >= percent * total)
-            & (both * (F.bit_count(a["bits"].bitwiseXOR(b["bits"])) + F.bit_count(a["more_bits"].bitwiseXOR(b["more_bits"])))
-               <= (100 - percent) * total))
+            & ((100 + percent) * most >= percent * (a["size"] + b["size"])))
+
+
+def _near(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
+    """Whether the bitmaps of two lines leave room for the asked similarity."""
+    apart = F.bit_count(a["bits"].bitwiseXOR(b["bits"])) + F.bit_count(a["more_bits"].bitwiseXOR(b["more_bits"]))
+    return (100 + percent) * apart <= (100 - percent) * (a["size"] + b["size"])
+
+
+def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
+    """The hashed words of the lines at ``places``."""
+    return staged(_lines(docs).join(small(staged(places.distinct(), "places")), _PLACE, "left_semi")
+                  .select(*_PLACE, _hashed(F.col("content")).alias("words")), "words")
 
 
 def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
     """The later lines of those pairs that are similar enough, all words compared."""
     pairs = staged(pairs.distinct(), "pairs")
-    places = pairs.select(*_PLACE).union(pairs.select("early_doc_id", "early_line")).distinct()
-    words = staged(_lines(docs).join(small(staged(places, "places")), _PLACE, "left_semi")
-                   .select(*_PLACE, _hashed(F.col("content")).alias("words")), "words")
+    places = pairs.select(*_PLACE).union(pairs.select("early_doc_id", "early_line"))
+    words = _words_at(docs, places)
     early = words.select(F.col("doc_id").alias("early_doc_id"), F.col("line").alias("early_line"),
                          F.col("words").alias("early_words"))
     shared = F.size(F.array_intersect("words", "early_words"))
@@ -99,19 +127,21 @@ def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> D
 
     rarity = _rarity(docs)
     ranked = F.sort_array(F.transform(_hashed(F.col("content")), lambda h: F.shiftleft(
-        F.get(rarity, h.bitwiseAND(CLASSES - 1).cast("int")).cast("long"), 48).bitwiseOR(h.bitwiseAND((1 << 48) - 1))))
-    sized = lines.join(small(copies), _PLACE, "left_anti").select(*_PLACE, ranked.alias("words")).select(
-        *_PLACE, F.size("words").alias("size"), "words",
-        _parity("words", 0).alias("bits"), _parity("words", 1).alias("more_bits"))
-    prefix = F.expr(f"slice(words, 1, size - cast(ceil({percent} * size / 100) as int) + 1)")
-    rows = sized.where(F.col("size") >= least_words).select(
-        *_PLACE, "size", "bits", "more_bits", F.posexplode(prefix).alias("nth", "word")).withColumn("nth", F.col("nth") + 1)
-
-    own = {name: F.col(name) for name in ("size", "nth", "bits", "more_bits")}
-    by_word = Window.partitionBy("word").orderBy(*_PLACE)
-    first = F.first(F.struct(*_PLACE, "size", "nth", "bits", "more_bits")).over(
-        by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    shared = rows.withColumns({"first": first, "before": F.lag("doc_id").over(by_word), "after": F.lead("doc_id").over(by_word)})
+        F.coalesce(F.get(rarity, h.bitwiseAND(CLASSES - 1).cast("int")), F.lit(0)).cast("long"), 48)
+        .bitwiseOR(h.bitwiseAND((1 << 48) - 1))))
+    sized = (lines.join(small(copies), _PLACE, "left_anti").select(*_PLACE, ranked.alias("words"))
+             .withColumn("size", F.size("words")).where(F.col("size") >= least_words))
+    # Before the first shared run of r words, a line has its own words and less than r shared ones for each
+    # word that only one line has.
+    r = run_length(percent, least_words)
+    prefix = F.expr(f"sequence(0, least(size - {r}, size * {r * (100 - percent)} div 100))")
+    rows = sized.select(*_PLACE, "size", "words", F.explode(prefix).alias("nth")).select(
+        *_PLACE, "size", "nth", F.xxhash64(*(F.get("words", F.col("nth") + i) for i in range(r))).alias("run"))
+
+    own = {name: F.col(name) for name in ("size", "nth")}
+    by_run = Window.partitionBy("run").orderBy(*_PLACE)
+    first = F.first(F.struct(*_PLACE, "size", "nth")).over(by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    shared = rows.withColumns({"first": first, "before": F.lag("size").over(by_run), "after": F.lead("size").over(by_run)})
     shared = shared.where("before is not null or after is not null")
     to_first = F.col("before").isNotNull() & _room(own, {name: F.col("first")[name] for name in own}, percent)
     shared = staged(shared.withColumn("first", F.when(to_first, F.struct("first.doc_id", "first.line")))
@@ -121,11 +151,14 @@ def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> D
         "followers")
 
     rest = shared.drop("first").join(small(followers), _PLACE, "left_anti")
+    bitmaps = _words_at(docs, rest.select(*_PLACE)).select(
+        *_PLACE, _parity("words", 0).alias("bits"), _parity("words", 1).alias("more_bits"))
+    rest = staged(rest.join(bitmaps, _PLACE), "rest")
     late, early = rest.alias("late"), rest.alias("early")
-    sides = [{name: F.col(f"{side}.{name}") for name in own} for side in ("late", "early")]
-    met = late.join(early, (F.col("late.word") == F.col("early.word"))
+    sides = [{name: F.col(f"{side}.{name}") for name in (*own, "bits", "more_bits")} for side in ("late", "early")]
+    met = late.join(early, (F.col("late.run") == F.col("early.run"))
                     & (F.struct("late.doc_id", "late.line") > F.struct("early.doc_id", "early.line"))
-                    & _room(*sides, percent))
+                    & _room(*sides, percent) & _near(*sides, percent))
     met = met.select("late.doc_id", "late.line", F.col("early.doc_id").alias("early_doc_id"),
                      F.col("early.line").alias("early_line"))
     return copies.union(followers).union(_similar(met, docs, percent)).distinct()
