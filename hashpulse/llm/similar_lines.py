@@ -1,32 +1,30 @@
 """Lines that are nearly the same as an earlier line of any document.
 
 An exact set-similarity join of lines by their words.  Words are ordered by
-rarity.  In that order, two lines that are similar enough have a few neighbouring
-words in common, a run, that begins among the first, rarest words of both, their
-prefixes (see :func:`run_length`).  Single words would do as well, but any large
-corpus has far more lines than words, so that each word would bring all too many
-lines together.  Of the lines that share a run, only those go on whose lengths and
-whose positions of that run leave room for the asked similarity.  What is left is
-compared word for word.
+rarity.  In that order, two lines that are similar enough have a word in common
+among the first, rarest words of both, their prefixes.  Of the lines that share
+such a word, only those go on whose lengths and whose positions of that word leave
+room for the asked similarity, and then those whose parity bitmaps do.  What is
+left is compared word for word.
 
 A line that thousands repeat with small changes would give pairs without end.  So
-all lines with a run are first compared with the earliest of them.  Only lines that
-stay after that meet each other, if parity bitmaps of their words leave room, too.
+lines that share one of their very rarest words are first compared with the earliest
+of them, and only lines that stay after that meet each other.
 
 Everything is built-in expressions; no text leaves the JVM.
 """
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hashpulse.llm.staging import small, staged
 
 #: Words are counted in this many hashed classes to tell how rare they are.
-CLASSES = 1 << 16
+CLASSES = 1 << 20
+#: By so many of its rarest words a line meets the earliest line that has them, too.
+RAREST = 3
 _PLACE = ["doc_id", "line"]
 
 
@@ -34,59 +32,51 @@ def _lines(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null").select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "content"))
 
 
-def _words(content: Column) -> Column:
-    return F.array_remove(F.array_distinct(F.split(content, r"[\x20\x09-\x0D]+")), "")
-
-
 def _hashed(content: Column) -> Column:
-    return F.transform(_words(content), lambda word: F.xxhash64(word))
+    """The hashes of the different words of a line."""
+    hashes = F.transform(F.split(content, r"[\x20\x09-\x0D]+"), lambda word: F.xxhash64(word))
+    return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _parity(words: str, half: int) -> Column:
-    """One half of 128 bits; each word flips the one that its hash picks, so that equal words cancel out."""
+def _parity(words: str) -> Column:
+    """64 bits; each word flips the one that its hash picks, so that equal words cancel out."""
     def flip(word: Column) -> Column:
-        here = F.shiftright(word, 22).bitwiseAND(1).bitwiseXOR(half)
-        return F.call_function("shiftleft", here, F.shiftright(word, 16).bitwiseAND(63).cast("int"))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(word, 24).bitwiseAND(63).cast("int"))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(flip(word)))
 
 
-def _rarity(docs: DataFrame) -> Column:
-    """A constant array: for each class of words, a number that grows with how often they occur."""
+def _levels(docs: DataFrame) -> Column:
+    """A constant of one byte for each class of words; it grows with how often they occur."""
     word = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
-    counts = docs.select(word).groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1).alias("class")).count().collect()
-    levels = ["0"] * CLASSES
-    for row in counts:
-        levels[row["class"]] = str(int(4 * math.log2(row["count"])))
-    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
-
+    counts = docs.select(word).groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1).alias("class")).count()
+    level = F.least(F.lit(127), F.floor(3 * F.log2("count")))
+    blocks = counts.groupBy(F.shiftright("class", 10)).agg(
+        F.collect_list((F.col("class") * 128 + level).cast("int")).alias("levels"))
+    levels = bytearray(CLASSES)
+    for block in blocks.toLocalIterator():
+        for n in block["levels"]:
+            levels[n >> 7] = n & 127
+    return F.lit(bytes(levels))
 
-def run_length(percent: int, least_words: int) -> int:
-    """Neighbouring words that similar lines surely share in the order of rarity, three at most.
 
-    If ``d`` words are in one of two lines only, they part the shared words into
-    ``d + 1`` runs at most.  Some run has ``r`` words if more than ``(r - 1) * (d + 1)``
-    are shared.
-    """
-    def sure(r: int, d: int) -> bool:
-        return max(-(-percent * d // (100 - percent)), least_words - d // 2) > (r - 1) * (d + 1)
-
-    if percent >= 100:
-        return min(3, least_words)
-    return max((r for r in (2, 3) if percent > (r - 1) * (100 - percent)
-                and all(sure(r, d) for d in range(200))), default=1)
+def _by_rarity(words: str, levels: Column) -> Column:
+    """Hashed words, the rarest first; each has its level in the upper bits."""
+    def ranked(word: Column) -> Column:
+        level = F.substring(levels, word.bitwiseAND(CLASSES - 1).cast("int") + 1, F.lit(1))
+        return F.shiftleft(F.ascii(level.cast("string")).cast("long"), 48).bitwiseOR(word.bitwiseAND((1 << 48) - 1))
+    return F.sort_array(F.transform(words, ranked))
 
 
-def _room(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
-    """Whether two lines may be similar, by their sizes and the places of a shared run."""
-    most = F.least(a["nth"], b["nth"]) + F.least(a["size"] - a["nth"], b["size"] - b["nth"])
-    return ((100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
-            & ((100 + percent) * most >= percent * (a["size"] + b["size"])))
+def _may_match(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
+    """Whether two lines may be similar if the word they meet by is the first that they share.
 
-
-def _near(a: dict[str, Column], b: dict[str, Column], percent: int) -> Column:
-    """Whether the bitmaps of two lines leave room for the asked similarity."""
-    apart = F.bit_count(a["bits"].bitwiseXOR(b["bits"])) + F.bit_count(a["more_bits"].bitwiseXOR(b["more_bits"]))
-    return (100 + percent) * apart <= (100 - percent) * (a["size"] + b["size"])
+    Tells by their sizes, the words from that one on, and their bitmaps.
+    """
+    both = a["size"] + b["size"]
+    apart = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
+    return (((100 + percent) * F.least(a["size"] - a["nth"], b["size"] - b["nth"]) >= percent * both)
+            & (100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
+            & ((100 + percent) * apart <= (100 - percent) * both))
 
 
 def _words_at(docs: DataFrame, places: DataFrame) -> DataFrame:
@@ -125,40 +115,30 @@ def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> D
     copies = staged(marked.join(firsts.where("n > 1"), ["mark", "length"])
                     .where(F.struct(*_PLACE) > F.col("first")).select(*_PLACE), "copies")
 
-    rarity = _rarity(docs)
-    ranked = F.sort_array(F.transform(_hashed(F.col("content")), lambda h: F.shiftleft(
-        F.coalesce(F.get(rarity, h.bitwiseAND(CLASSES - 1).cast("int")), F.lit(0)).cast("long"), 48)
-        .bitwiseOR(h.bitwiseAND((1 << 48) - 1))))
-    sized = (lines.join(small(copies), _PLACE, "left_anti").select(*_PLACE, ranked.alias("words"))
+    levels = _levels(docs)
+    words = (lines.join(small(copies), _PLACE, "left_anti").select(*_PLACE, _hashed(F.col("content")).alias("words"))
              .withColumn("size", F.size("words")).where(F.col("size") >= least_words))
-    # Before the first shared run of r words, a line has its own words and less than r shared ones for each
-    # word that only one line has.
-    r = run_length(percent, least_words)
-    prefix = F.expr(f"sequence(0, least(size - {r}, size * {r * (100 - percent)} div 100))")
-    rows = sized.select(*_PLACE, "size", "words", F.explode(prefix).alias("nth")).select(
-        *_PLACE, "size", "nth", F.xxhash64(*(F.get("words", F.col("nth") + i) for i in range(r))).alias("run"))
-
-    own = {name: F.col(name) for name in ("size", "nth")}
-    by_run = Window.partitionBy("run").orderBy(*_PLACE)
-    first = F.first(F.struct(*_PLACE, "size", "nth")).over(by_run.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    shared = rows.withColumns({"first": first, "before": F.lag("size").over(by_run), "after": F.lead("size").over(by_run)})
-    shared = shared.where("before is not null or after is not null")
-    to_first = F.col("before").isNotNull() & _room(own, {name: F.col("first")[name] for name in own}, percent)
-    shared = staged(shared.withColumn("first", F.when(to_first, F.struct("first.doc_id", "first.line")))
-                    .drop("before", "after"), "shared")
-    followers = staged(_similar(shared.where("first is not null").select(
+    # Similar lines share a word before their last ``percent`` hundredths.
+    prefix = F.expr(f"size - ({percent} * size + 99) div 100 + 1").cast("int")
+    prefixes = staged(words.select(*_PLACE, "size", _parity("words").alias("bits"),
+                                   F.slice(_by_rarity("words", levels), 1, prefix).alias("rarest")), "prefixes")
+
+    own = {name: F.col(name) for name in ("size", "nth", "bits")}
+    by_word = Window.partitionBy("word").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    met_first = (prefixes.select(*_PLACE, "size", "bits", F.posexplode(F.slice("rarest", 1, RAREST)).alias("nth", "word"))
+                 .withColumn("first", F.first(F.struct(*_PLACE, *own)).over(by_word))
+                 .where((F.struct(*_PLACE) > F.struct("first.doc_id", "first.line"))
+                        & _may_match(own, {name: F.col("first")[name] for name in own}, percent)))
+    followers = staged(_similar(met_first.select(
         *_PLACE, F.col("first.doc_id").alias("early_doc_id"), F.col("first.line").alias("early_line")), docs, percent),
         "followers")
 
-    rest = shared.drop("first").join(small(followers), _PLACE, "left_anti")
-    bitmaps = _words_at(docs, rest.select(*_PLACE)).select(
-        *_PLACE, _parity("words", 0).alias("bits"), _parity("words", 1).alias("more_bits"))
-    rest = staged(rest.join(bitmaps, _PLACE), "rest")
+    rest = (prefixes.join(small(followers), _PLACE, "left_anti")
+            .select(*_PLACE, "size", "bits", F.posexplode("rarest").alias("nth", "word")))
     late, early = rest.alias("late"), rest.alias("early")
-    sides = [{name: F.col(f"{side}.{name}") for name in (*own, "bits", "more_bits")} for side in ("late", "early")]
-    met = late.join(early, (F.col("late.run") == F.col("early.run"))
-                    & (F.struct("late.doc_id", "late.line") > F.struct("early.doc_id", "early.line"))
-                    & _room(*sides, percent) & _near(*sides, percent))
+    sides = [{name: F.col(f"{side}.{name}") for name in own} for side in ("late", "early")]
+    met = late.join(early, (F.col("late.word") == F.col("early.word")) & _may_match(*sides, percent)
+                    & (F.struct("late.doc_id", "late.line") > F.struct("early.doc_id", "early.line")))
     met = met.select("late.doc_id", "late.line", F.col("early.doc_id").alias("early_doc_id"),
                      F.col("early.line").alias("early_line"))
     return copies.union(followers).union(_similar(met, docs, percent)).distinct()
