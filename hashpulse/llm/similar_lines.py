@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from hashpulse.llm.staging import small, staged
 
 #: Words are counted in this many hashed classes to tell how rare they are.
-CLASSES = 1 << 20
+CLASSES = 1 << 18
 #: By so many of its rarest words a line meets the earliest line that has them, too.
 RAREST = 3
 _PLACE = ["doc_id", "line"]
@@ -46,24 +46,24 @@ def _parity(words: str) -> Column:
 
 
 def _levels(docs: DataFrame) -> Column:
-    """A constant of one byte for each class of words; it grows with how often they occur."""
+    """A constant array: for each class of words, a number that grows with how often they occur."""
     word = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
     counts = docs.select(word).groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1).alias("class")).count()
     level = F.least(F.lit(127), F.floor(3 * F.log2("count")))
     blocks = counts.groupBy(F.shiftright("class", 10)).agg(
         F.collect_list((F.col("class") * 128 + level).cast("int")).alias("levels"))
-    levels = bytearray(CLASSES)
+    levels = ["0"] * CLASSES
     for block in blocks.toLocalIterator():
         for n in block["levels"]:
-            levels[n >> 7] = n & 127
-    return F.lit(bytes(levels))
+            levels[n >> 7] = str(n & 127)
+    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
 
 
 def _by_rarity(words: str, levels: Column) -> Column:
     """Hashed words, the rarest first; each has its level in the upper bits."""
     def ranked(word: Column) -> Column:
-        level = F.substring(levels, word.bitwiseAND(CLASSES - 1).cast("int") + 1, F.lit(1))
-        return F.shiftleft(F.ascii(level.cast("string")).cast("long"), 48).bitwiseOR(word.bitwiseAND((1 << 48) - 1))
+        level = F.coalesce(F.get(levels, word.bitwiseAND(CLASSES - 1).cast("int")), F.lit(0))
+        return F.shiftleft(level.cast("long"), 48).bitwiseOR(word.bitwiseAND((1 << 48) - 1))
     return F.sort_array(F.transform(words, ranked))
 
 
@@ -117,11 +117,13 @@ def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> D
 
     levels = _levels(docs)
     words = (lines.join(small(copies), _PLACE, "left_anti").select(*_PLACE, _hashed(F.col("content")).alias("words"))
-             .withColumn("size", F.size("words")).where(F.col("size") >= least_words))
+             .withColumn("size", F.size("words")))
     # Similar lines share a word before their last ``percent`` hundredths.
     prefix = F.expr(f"size - ({percent} * size + 99) div 100 + 1").cast("int")
+    # Lines with repeated words may be too short; a filter before this table would split and hash all lines twice.
     prefixes = staged(words.select(*_PLACE, "size", _parity("words").alias("bits"),
-                                   F.slice(_by_rarity("words", levels), 1, prefix).alias("rarest")), "prefixes")
+                                   F.slice(_by_rarity("words", levels), 1, prefix).alias("rarest")), "prefixes").where(
+        F.col("size") >= least_words)
 
     own = {name: F.col(name) for name in ("size", "nth", "bits")}
     by_word = Window.partitionBy("word").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -152,7 +154,9 @@ def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
     gone = staged(removed.groupBy("doc_id").agg(F.collect_set("line").alias("_gone")), "removed")
     lines = F.split("text", "\n")
     kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_gone"))
-    text = F.array_join(F.transform(kept, lambda i: F.get(F.col("_lines"), i)), "\n")
-    return (docs.join(small(gone), "doc_id", "left").withColumn("_lines", F.when(F.col("_gone").isNotNull(), lines))
+    # The array around the lines has them split once for all of a text, not once for each line.
+    text = F.get(F.transform(F.array(lines), lambda line: F.array_join(
+        F.transform(kept, lambda i: F.get(line, i)), "\n")), F.lit(0))
+    return (docs.join(small(gone), "doc_id", "left")
             .withColumn("text", F.when(F.col("_gone").isNotNull() & F.col("text").isNotNull(), text).otherwise(F.col("text")))
             .select(*docs.columns))
