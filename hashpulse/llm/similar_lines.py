@@ -9,7 +9,7 @@ left is compared word for word.
 
 A line that thousands repeat with small changes would give pairs without end.  So
 lines that share one of their very rarest words are first compared with the earliest
-of them, and only lines that stay after that meet each other.
+of them and the one just before, and only lines that stay after that meet each other.
 
 Everything is built-in expressions; no text leaves the JVM.
 """
@@ -23,7 +23,7 @@ from hashpulse.llm.staging import small, staged
 
 #: Words are counted in this many hashed classes to tell how rare they are.
 CLASSES = 1 << 18
-#: By so many of its rarest words a line meets the earliest line that has them, too.
+#: By so many of its rarest words a line first meets the earliest line that has them, and the one before it.
 RAREST = 3
 _PLACE = ["doc_id", "line"]
 
@@ -126,13 +126,17 @@ def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> D
         F.col("size") >= least_words)
 
     own = {name: F.col(name) for name in ("size", "nth", "bits")}
-    by_word = Window.partitionBy("word").orderBy(*_PLACE).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    by_word = Window.partitionBy("word").orderBy(*_PLACE)
+    line = F.struct(*_PLACE, *own)
     met_first = (prefixes.select(*_PLACE, "size", "bits", F.posexplode(F.slice("rarest", 1, RAREST)).alias("nth", "word"))
-                 .withColumn("first", F.first(F.struct(*_PLACE, *own)).over(by_word))
-                 .where((F.struct(*_PLACE) > F.struct("first.doc_id", "first.line"))
-                        & _may_match(own, {name: F.col("first")[name] for name in own}, percent)))
+                 .withColumns({"first": F.first(line).over(by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
+                               "before": F.lag(line).over(by_word)})
+                 .where("before is not null")
+                 .select(*_PLACE, *own, F.explode(F.array("first", "before")).alias("early"))
+                 .where((F.struct(*_PLACE) > F.struct("early.doc_id", "early.line"))
+                        & _may_match(own, {name: F.col("early")[name] for name in own}, percent)))
     followers = staged(_similar(met_first.select(
-        *_PLACE, F.col("first.doc_id").alias("early_doc_id"), F.col("first.line").alias("early_line")), docs, percent),
+        *_PLACE, F.col("early.doc_id").alias("early_doc_id"), F.col("early.line").alias("early_line")), docs, percent),
         "followers")
 
     rest = (prefixes.join(small(followers), _PLACE, "left_anti")
