@@ -98,18 +98,16 @@ def _similar(pairs: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
             .where((100 + percent) * shared >= percent * total).select(*_PLACE).distinct())
 
 
-def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> DataFrame:
+def similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     """``doc_id`` and ``line`` (its number, from 0) of the lines to remove.
 
     ``docs`` needs ``doc_id`` (one row for each) and ``text``; lines are ordered by both.
     Two lines are similar if at least ``percent`` hundredths of the words in either are
     in both.  Each removed line is similar to an earlier one, and no two lines that
-    stay are.  Lines of fewer than ``least_words`` different words never go, but for
-    copies of an earlier line of ``least_words`` words; nor do those of rows
-    without ``doc_id``.
+    stay are.  Lines without a word never go, nor do those of rows without ``doc_id``.
     """
     docs = docs.select("doc_id", "text")
-    lines = _lines(docs).where(F.size(F.split("content", r"[\x20\x09-\x0D]+", least_words)) >= least_words)
+    lines = _lines(docs).where(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
     marked = lines.select(*_PLACE, F.xxhash64("content").alias("mark"), F.length("content").alias("length"))
     firsts = marked.groupBy("mark", "length").agg(F.min(F.struct(*_PLACE)).alias("first"), F.count("*").alias("n"))
     copies = staged(marked.join(firsts.where("n > 1"), ["mark", "length"])
@@ -120,10 +118,8 @@ def similar_lines(docs: DataFrame, percent: int = 80, least_words: int = 5) -> D
              .withColumn("size", F.size("words")))
     # Similar lines share a word before their last ``percent`` hundredths.
     prefix = F.expr(f"size - ({percent} * size + 99) div 100 + 1").cast("int")
-    # Lines with repeated words may be too short; a filter before this table would split and hash all lines twice.
     prefixes = staged(words.select(*_PLACE, "size", _parity("words").alias("bits"),
-                                   F.slice(_by_rarity("words", levels), 1, prefix).alias("rarest")), "prefixes").where(
-        F.col("size") >= least_words)
+                                   F.slice(_by_rarity("words", levels), 1, prefix).alias("rarest")), "prefixes")
 
     own = {name: F.col(name) for name in ("size", "nth", "bits")}
     by_word = Window.partitionBy("word").orderBy(*_PLACE)
