@@ -8,8 +8,9 @@ room for the asked similarity, and then those whose parity bitmaps do.  What is
 left is compared word for word.
 
 A line that thousands repeat with small changes would give pairs without end.  So
-lines that share one of their very rarest words are first compared with the earliest
-of them and the one just before, and only lines that stay after that meet each other.
+lines of equal words count once, and lines that share one of their rarest words are
+first compared with the earliest of them and the one just before.  Only lines that
+match neither meet all earlier ones, also those that go themselves.
 
 Everything is built-in expressions; no text leaves the JVM.
 """
@@ -24,7 +25,9 @@ from hashpulse.llm.staging import small, staged
 #: Words are counted in this many hashed classes to tell how rare they are.
 CLASSES = 1 << 18
 #: By so many of its rarest words a line first meets the earliest line that has them, and the one before it.
-RAREST = 3
+RAREST = 8
+#: Ranked words below this occur once in all texts, so that no lines meet by them.
+TWICE = 1 << 48
 _PLACE = ["doc_id", "line"]
 
 
@@ -103,8 +106,8 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
 
     ``docs`` needs ``doc_id`` (one row for each) and ``text``; lines are ordered by both.
     Two lines are similar if at least ``percent`` hundredths of the words in either are
-    in both.  Each removed line is similar to an earlier one, and no two lines that
-    stay are.  Lines without a word never go, nor do those of rows without ``doc_id``.
+    in both.  A line goes if it is similar to any earlier one, whether that one stays or
+    not.  Lines without a word never go, nor do those of rows without ``doc_id``.
     """
     docs = docs.select("doc_id", "text")
     lines = _lines(docs).where(F.col("content").rlike(r"[^\x20\x09-\x0D]"))
@@ -118,13 +121,19 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
              .withColumn("size", F.size("words")))
     # Similar lines share a word before their last ``percent`` hundredths.
     prefix = F.expr(f"size - ({percent} * size + 99) div 100 + 1").cast("int")
-    prefixes = staged(words.select(*_PLACE, "size", _parity("words").alias("bits"),
-                                   F.slice(_by_rarity("words", levels), 1, prefix).alias("rarest")), "prefixes")
+    ranked = words.select(*_PLACE, "size", _parity("words").alias("bits"), _by_rarity("words", levels).alias("ranked"))
+    prefixes = staged(ranked.select(*_PLACE, "size", "bits", F.xxhash64("ranked").alias("mark"),
+                                    F.slice("ranked", 1, prefix).alias("rarest")), "prefixes")
+    same_words = Window.partitionBy("mark", "size").orderBy(*_PLACE)
+    equal = staged(prefixes.select(*_PLACE, F.row_number().over(same_words).alias("turn")).where("turn > 1").select(*_PLACE),
+                   "equal")
+    prefixes = prefixes.join(small(equal), _PLACE, "left_anti")
 
     own = {name: F.col(name) for name in ("size", "nth", "bits")}
     by_word = Window.partitionBy("word").orderBy(*_PLACE)
     line = F.struct(*_PLACE, *own)
     met_first = (prefixes.select(*_PLACE, "size", "bits", F.posexplode(F.slice("rarest", 1, RAREST)).alias("nth", "word"))
+                 .where(F.col("word") >= TWICE)
                  .withColumns({"first": F.first(line).over(by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
                                "before": F.lag(line).over(by_word)})
                  .where("before is not null")
@@ -135,15 +144,21 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         *_PLACE, F.col("early.doc_id").alias("early_doc_id"), F.col("early.line").alias("early_line")), docs, percent),
         "followers")
 
-    rest = (prefixes.join(small(followers), _PLACE, "left_anti")
-            .select(*_PLACE, "size", "bits", F.posexplode("rarest").alias("nth", "word")))
-    late, early = rest.alias("late"), rest.alias("early")
-    sides = [{name: F.col(f"{side}.{name}") for name in own} for side in ("late", "early")]
-    met = late.join(early, (F.col("late.word") == F.col("early.word")) & _may_match(*sides, percent)
-                    & (F.struct("late.doc_id", "late.line") > F.struct("early.doc_id", "early.line")))
-    met = met.select("late.doc_id", "late.line", F.col("early.doc_id").alias("early_doc_id"),
-                     F.col("early.line").alias("early_line"))
-    return copies.union(followers).union(_similar(met, docs, percent)).distinct()
+    def by_words(rows: DataFrame) -> DataFrame:
+        return rows.select(*_PLACE, "size", "bits", F.posexplode("rarest").alias("nth", "word")).where(F.col("word") >= TWICE)
+
+    late = by_words(prefixes.join(small(followers), _PLACE, "left_anti"))
+
+    def meeting(early: DataFrame) -> DataFrame:
+        sides = [{name: F.col(f"{side}.{name}") for name in own} for side in ("late", "early")]
+        return late.alias("late").join(
+            early.alias("early"), (F.col("late.word") == F.col("early.word")) & _may_match(*sides, percent)
+            & (F.struct("late.doc_id", "late.line") > F.struct("early.doc_id", "early.line"))).select(
+                "late.doc_id", "late.line", F.col("early.doc_id").alias("early_doc_id"), F.col("early.line").alias("early_line"))
+
+    # Apart, so that the many lines that stay are shuffled once for both sides.
+    met = meeting(late).union(meeting(by_words(prefixes.join(small(followers), _PLACE, "left_semi"))))
+    return copies.union(equal).union(followers).union(_similar(met, docs, percent)).distinct()
 
 
 def without_lines(docs: DataFrame, removed: DataFrame) -> DataFrame:
