@@ -1,12 +1,12 @@
-"""Passages that an earlier document already holds, found by parsing against a reference.
+"""Passages that an earlier document already holds, found by looking up windows of words.
 
-The reference is the collection itself.  Each text is indexed by blocks of
+Each text is indexed by blocks of
 ``BLOCK`` words: of all blocks in a window of ``span`` words the one with the
 least hash.  A passage of ``span`` words picks the same block wherever it stands,
 so two texts that share one share an indexed block, and only windows around
-shared blocks are looked up word for word.  Each document is then parsed greedily
-into factors, stretches that one earlier document holds.  Windows across the
-boundary of two factors are looked up like all others, so no passage is missed.
+shared blocks are looked up, by their hashes.  Neighbouring windows with the same
+earliest document are then merged into factors.  Every window around a shared block
+is looked up, also across the boundary of two factors, so no passage is missed.
 """
 
 from __future__ import annotations
