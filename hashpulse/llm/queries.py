@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from hashpulse.llm import language_id, quality_rules
 from hashpulse.llm.benchmark_overlap import benchmark_overlap
+from hashpulse.llm.centroid_clusters import centroid_clusters
 from hashpulse.llm.near_duplicates import near_duplicates
 from hashpulse.llm.repeated_passages import repeated_passages, without_passages
 from hashpulse.llm.secret_scan import secret_spans
@@ -103,3 +104,10 @@ def word_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = encode_words(read_table(spark, tables_dir, "documents"), tokenizer_file("word_bpe_49k.json"))
     return found.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of the embeddings, with a digest of each one's centroid."""
+    found = centroid_clusters(read_table(spark, tables_dir, "embeddings"), k=8, rounds=10, salt="3:")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
