@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hashpulse.llm import language_id, quality_rules
+from hashpulse.llm import language_id, quality_rules, quality_score
 from hashpulse.llm.benchmark_overlap import benchmark_overlap
 from hashpulse.llm.centroid_clusters import centroid_clusters
 from hashpulse.llm.near_duplicates import near_duplicates
@@ -111,3 +111,14 @@ def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = centroid_clusters(read_table(spark, tables_dir, "embeddings"), k=8, rounds=10, salt="3:")
     return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
                         F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The chance that each document is good, learned from four fifths of the labelled ones."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(~held_out).select("doc_id", "quality")
+    found = staged(quality_score.differences(docs, quality_score.learn(docs, labels)), "differences")
+    return found.select("doc_id", held_out.alias("held_out"),
+                        quality_score.chance_of_good(found, labels).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.3).cast("int"))
