@@ -97,7 +97,11 @@ def _tiled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             pa.ListArray.from_arrays(np.cumsum([0, *map(len, words)], dtype=np.int32), np.concatenate(words))],
             ["mark", "scale", "start", "boundary", "words"])
 
+    seen: set[int] = set()
     for batch in batches:
+        marks = batch["mark"].to_pylist()
+        # A copy of a text has the same tiles.
+        batch = batch.take(pa.array([i for i, mark in enumerate(marks) if mark not in seen and not seen.add(mark)], pa.int64()))
         for begin, end in W.slices(batch["text"]):
             found, marks = W.split_words(batch["text"][begin:end]), batch["mark"][begin:end].to_pylist()
             first, hashes, rows, size = found.first, found.hashes(), [], 0
@@ -194,10 +198,12 @@ def periodic_runs(docs: DataFrame) -> DataFrame:
     have their own.
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("mark"))
-    # Copies of a text have the same tiles, of which one is left before anything is shuffled.
+    # Tiles are small but take long, so their number of tasks is not left to their size.
+    parts, place = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["mark", "scale", "start", "boundary"]
     tiles = (texts.select("mark", "text").mapInArrow(_tiled, _TILES_SQL)
-             .groupBy("mark", "scale", "start", "boundary").agg(F.first("words").alias("words")))
+             .repartition(parts, *place).dropDuplicates(place))
     runs = staged(_stitched(tiles.mapInArrow(_solved, _FRAGMENTS_SQL)), "runs")
     kind = docs.schema["doc_id"].dataType.simpleString()
-    return texts.join(runs, "mark", "left").select("doc_id", "text", "runs").mapInArrow(
+    # Runs grow with the texts, so they are never sent to all executors.
+    return texts.join(runs.hint("merge"), "mark", "left").select("doc_id", "text", "runs").mapInArrow(
         _collapsed, f"doc_id {kind}, runs {runs.schema['runs'].dataType.simpleString()}, text string")
