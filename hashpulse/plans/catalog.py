@@ -461,7 +461,7 @@ def tier_compression(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_
     t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(as_of), utc_literal(as_of),
                  tiers=("history", "week"))
     history = table_codec(spark, layout.history, t.RUN_TIER_SCHEMA)
-    week = table_codec(spark, layout.week, t.WEEK_TIER_SCHEMA)
+    week = table_codec(spark, f"{layout.week}/rows", t.WEEK_TIER_SCHEMA, "batch_id is not null")
     return (history.select(F.lit("history").alias("tier"), "codec", "rows")
             .unionByName(week.select(F.lit("week").alias("tier"), "codec", "rows")))
 

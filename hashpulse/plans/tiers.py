@@ -3,20 +3,19 @@
 Layout under a tier root folder::
 
     history/batch_id=<run>/...            gzip Parquet, hourly counts per run
-    week/day=<date>/batch_id=<run>/...    uncompressed Parquet, last 7 days only
+    week/rows/weekday=<n>/side=<n>/...    uncompressed Parquet, last 7 days only
     day/load_seq=<n>/...                  one entry per keyword and load
     quarantine/rejected/batch_id=<run>/   posts whose time does not read
 
 A run is one daily archive (the first path component of ``source_file``).
-History and week are written with dynamic partition overwrite, so loading
-a run again replaces exactly that run's rows and a replay is idempotent;
+Loading a run again replaces exactly that run's rows, so a replay is idempotent;
 readers sum ``n`` over runs.  The day tier keeps every load's entries under
 an increasing ``load_seq``; readers take each key's entry from the latest
 load, so keywords absent from a load keep their older entry.
 
-Rows outside the seven-day window are never written to the week tier.
-Rows that age out later are removed by :func:`retain_week`, which rewrites
-the tier to a new folder; no job deletes folders inside a tier in place.
+The week tier has one partition for each day of the week (see
+:mod:`hashpulse.sources.parts`).  Rows outside the seven-day window are never written to
+it, and a load also rewrites the days that hold expired rows, so these leave storage.
 
 :func:`load_tiers` reads the posts once.  A single pass turns each distinct
 post of a run into "envelope" rows — one per hashtag mention, one copy of
@@ -32,11 +31,11 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from hashpulse.functions.series_json import series_to_object_json
 from hashpulse.functions.time import post_hour
 from hashpulse.operators import posts
+from hashpulse.sources import parts
 from hashpulse.sources.schema import CLEAN_POST_DDL
 from hashpulse.sources.tables import checkpoint
 
@@ -55,8 +54,7 @@ KEYWORD_BLOOM_FILTER = {
 }
 
 RUN_TIER_SCHEMA = "keyword string, hour_ts timestamp_ntz, n bigint, batch_id string"
-WEEK_TIER_SCHEMA = ("keyword string, hour_ts timestamp_ntz, n bigint, "
-                    "generation int, day date, batch_id string")
+WEEK_TIER_SCHEMA = "batch_id string, keyword string, hour_ts timestamp_ntz, n bigint"
 WEEK_COLUMNS = ["batch_id", "keyword", "hour_ts", "n"]
 DAY_TIER_SCHEMA = ("keyword string, payload string, written_at timestamp, "
                    "expires_at timestamp, load_seq bigint")
@@ -167,17 +165,6 @@ def day_hourly_of(env: DataFrame) -> DataFrame:
     return posts.count_mentions(posts.mentions(day_posts))
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    """Whether a tier has been written; any failure but a missing path is raised."""
-    try:
-        spark.read.schema("n bigint").parquet(path)
-    except AnalysisException as failure:
-        if failure.getCondition() == "PATH_NOT_FOUND":
-            return False
-        raise
-    return True
-
-
 # --- writers ----------------------------------------------------------------------
 
 def _write_partitioned(df: DataFrame, path: str, partition_by: list[str], codec: str,
@@ -203,40 +190,39 @@ def write_history(run_counts: DataFrame, path: str, codec: str = HISTORY_CODEC)
                        ["batch_id"], codec, ["keyword", "hour_ts"])
 
 
-def write_week(run_counts: DataFrame, path: str, as_of: Column, codec: str = WEEK_CODEC) -> None:
-    """Store the last seven days of per-run counts in the week tier.
+def _by_weekday(rows: DataFrame) -> DataFrame:
+    return rows.select(*WEEK_COLUMNS, F.weekday("hour_ts").alias("weekday"))
+
 
-    The tier is small, so each load writes a new generation of it: the new runs'
-    rows in the window, and those of other runs that are not a week old yet.
-    A run that is loaded again is replaced whole, also on days it no longer has,
-    and readers stop seeing rows that have expired.
+def write_week(run_counts: DataFrame, path: str, as_of: Column, codec: str = WEEK_CODEC,
+               runs: DataFrame | None = None) -> None:
+    """Store the last seven days of per-run counts in the week tier, replacing those runs.
+
+    Only days of the week that change are written: those with new rows, with rows of
+    these runs from an earlier load, and with rows that are a week old by now.  A run is
+    replaced whole, also on days it no longer has; ``runs`` (``batch_id``) names the runs
+    if some of them have no counts.
     """
     spark = run_counts.sparkSession
-    recent = run_counts.where(in_window(F.col("hour_ts"), as_of, 7)).select(*WEEK_COLUMNS)
-    if _exists(spark, path):
-        stored = read_week_runs(spark, path).where(F.col("hour_ts") >= as_of - F.expr("INTERVAL 7 DAYS"))
-        recent = recent.unionByName(
-            stored.join(run_counts.select("batch_id").distinct(), "batch_id", "left_anti").select(*WEEK_COLUMNS))
-    write_week_rows(recent, path, codec)
+    runs = (run_counts if runs is None else runs).select("batch_id").distinct()
+    recent = _by_weekday(run_counts.where(in_window(F.col("hour_ts"), as_of, 7)))
+    kept = F.col("hour_ts") >= as_of - F.expr("INTERVAL 7 DAYS")
+    stored = parts.read_parts(spark, path, WEEK_TIER_SCHEMA, "weekday")
+    ours = stored.join(runs, "batch_id", "left_semi")
+    changed = (recent.select("weekday").union(stored.where(~kept).select("weekday"))
+               .union(ours.select("weekday")).distinct().collect())
+    _replace_weekdays(recent.unionByName(stored.where(kept).join(runs, "batch_id", "left_anti")), path,
+                      sorted(r["weekday"] for r in changed), codec)
 
 
-def write_week_rows(rows: DataFrame, path: str, codec: str = WEEK_CODEC) -> None:
-    """Make these per-run rows the week tier's whole contents, by day and run (no window).
+def _replace_weekdays(rows: DataFrame, path: str, weekdays: list[int], codec: str) -> None:
+    parts.replace_parts(rows, path, "weekday", weekdays, ["batch_id", "keyword", "hour_ts"],
+                        {"compression": codec, **KEYWORD_BLOOM_FILTER})
 
-    They become its newest generation.  An empty one holds a row without keyword,
-    which readers leave out.
-    """
-    spark = rows.sparkSession
-    last = (spark.read.schema(WEEK_TIER_SCHEMA).parquet(path).agg(F.max("generation")).first()[0]
-            if _exists(spark, path) else 0)
-    rows = rows.select(*WEEK_COLUMNS)
-    if rows.isEmpty():
-        rows = spark.range(1).select(
-            F.lit("").alias("batch_id"), F.lit(None).cast("string").alias("keyword"),
-            F.lit(None).cast("timestamp_ntz").alias("hour_ts"), F.lit(0).cast("bigint").alias("n"))
-    _write_partitioned(
-        rows.select("*", F.to_date("hour_ts").alias("day"), F.lit((last or 0) + 1).alias("generation")),
-        path, ["generation", "day", "batch_id"], codec, ["keyword", "hour_ts"])
+
+def write_week_rows(rows: DataFrame, path: str, codec: str = WEEK_CODEC) -> None:
+    """Make these per-run rows the week tier's whole contents (no window)."""
+    _replace_weekdays(_by_weekday(rows), path, list(range(7)), codec)
 
 
 def write_rejects(rejects: DataFrame, path: str) -> None:
@@ -246,7 +232,7 @@ def write_rejects(rejects: DataFrame, path: str) -> None:
 
 def next_load_seq(spark: SparkSession, path: str) -> int:
     """The sequence number of the next day-tier load (1 for an empty store)."""
-    if not _exists(spark, path):
+    if not parts.exists(spark, path):
         return 1
     return (spark.read.schema(DAY_TIER_SCHEMA).parquet(path).agg(F.max("load_seq")).first()[0] or 0) + 1
 
@@ -278,15 +264,9 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
         "batch_id", "keyword", "hour_ts", "n")
 
 
-def _current_week(spark: SparkSession, path: str) -> DataFrame:
-    stored = spark.read.schema(WEEK_TIER_SCHEMA).parquet(path)
-    newest = stored.agg(F.max("generation")).first()[0]
-    return stored.where((F.col("generation") == newest) & F.col("keyword").isNotNull())
-
-
 def read_week_runs(spark: SparkSession, path: str) -> DataFrame:
-    """Per-run rows of the week tier's newest generation."""
-    return _current_week(spark, path).select(*WEEK_COLUMNS)
+    """Per-run rows of the week tier."""
+    return parts.read_parts(spark, path, WEEK_TIER_SCHEMA, "weekday").select(*WEEK_COLUMNS)
 
 
 def summed(run_rows: DataFrame) -> DataFrame:
@@ -349,13 +329,9 @@ def retain_week(spark: SparkSession, source: str, target: str, as_of: Column) ->
     """Rewrite the week tier to ``target`` keeping rows with ``hour_ts >= as_of - 7 days``.
 
     Expiry follows event time, not write time; rows at or after ``as_of``
-    are kept.  The day partition filter prunes whole expired folders before
-    the exact hour filter runs.  The source folder is left untouched.
+    are kept.  The source folder is left untouched.
     """
-    cut = as_of - F.expr("INTERVAL 7 DAYS")
-    stored = _current_week(spark, source)
-    kept = stored.where((F.col("day") >= F.to_date(cut)) & (F.col("hour_ts") >= cut))
-    write_week_rows(kept, target)
+    write_week_rows(read_week_runs(spark, source).where(F.col("hour_ts") >= as_of - F.expr("INTERVAL 7 DAYS")), target)
 
 
 def compact_day(spark: SparkSession, source: str, target: str, as_of: Column) -> None:

@@ -34,16 +34,16 @@ def _footer_codecs(batches):
         yield pd.DataFrame({"path": pdf["path"], "rows": pdf["rows"], "codec": codecs})
 
 
-def file_codecs(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """``(path, rows, codec)`` for every data file of the Parquet table at ``path``."""
-    files = (spark.read.schema(schema).parquet(path)
+def file_codecs(spark: SparkSession, path: str, schema: str, where: str = "true") -> DataFrame:
+    """``(path, rows, codec)`` for every data file of the Parquet table at ``path`` with rows that fit ``where``."""
+    files = (spark.read.schema(schema).parquet(path).where(where)
              .select(F.col("_metadata.file_path").alias("path"))
              .groupBy("path").agg(F.count(F.lit(1)).alias("rows")))
     return files.mapInPandas(_footer_codecs, "path string, rows long, codec string")
 
 
-def table_codec(spark: SparkSession, path: str, schema: str) -> DataFrame:
+def table_codec(spark: SparkSession, path: str, schema: str, where: str = "true") -> DataFrame:
     """One row: the distinct codecs of the table's files (joined with ``,``) and its rows."""
-    return file_codecs(spark, path, schema).agg(
+    return file_codecs(spark, path, schema, where).agg(
         F.array_join(F.array_sort(F.collect_set("codec")), ",").alias("codec"),
         F.sum("rows").alias("rows"))

@@ -5,11 +5,13 @@ from __future__ import annotations
 import functools
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from hashpulse.functions.time import ntz_literal, utc_literal
 from hashpulse.operators import posts
 from hashpulse.plans import runs, tiers
+from hashpulse.sources import parts
 from hashpulse.sources.export import DirectoryStore, export_keyed, new_export_id
 from tests.fixtures import edge_posts
 
@@ -130,3 +132,46 @@ def test_week_load_replaces_whole_runs_and_expires_rows(spark, scratch):
     later = load([("c", "fog", "2022-11-09 05:00:00", 7)], "2022-11-10 00:00")
     assert later == [("b", "sun", "2022-11-03 05:00:00", 1), ("c", "fog", "2022-11-09 05:00:00", 7)]
     assert load([("d", "fog", "2022-11-09 05:00:00", 7)], "2022-12-20 00:00") == []
+
+
+def test_week_load_leaves_no_old_rows_in_storage(spark, scratch):
+    path = f"{scratch}/week"
+
+    def counts(*rows):
+        frame = spark.createDataFrame(rows, "batch_id string, keyword string, hour string, n bigint")
+        return frame.selectExpr("batch_id", "keyword", "cast(hour as timestamp_ntz) as hour_ts", "n")
+
+    def on_disk():
+        rows = spark.read.schema(f"{tiers.WEEK_TIER_SCHEMA}, weekday int, side int").parquet(f"{path}/rows")
+        return {(r["keyword"], r["hour_ts"].day) for r in rows.where("keyword is not null").collect()}
+
+    tiers.write_week(counts(("a", "rain", "2022-11-01 05:00:00", 2), ("a", "sun", "2022-11-02 05:00:00", 3)), path,
+                     ntz_literal("2022-11-04 00:00"))
+    before = {f for _, _, names in os.walk(f"{path}/rows/weekday=2") for f in names}
+    tiers.write_week(counts(("b", "fog", "2022-11-08 05:00:00", 1)), path, ntz_literal("2022-11-09 00:00"))
+    assert on_disk() == {("sun", 2), ("fog", 8)}
+    # Wednesday had nothing new and nothing expired, so its files are still the same.
+    assert before and before == {f for _, _, names in os.walk(f"{path}/rows/weekday=2") for f in names}
+
+
+def test_stopped_replacement_leaves_the_last_contents(spark, scratch, monkeypatch):
+    def rows(n):
+        return spark.createDataFrame([(n, part) for part in range(3)], "n int, part int")
+
+    def replace(n, which):
+        parts.replace_parts(rows(n), scratch, "part", which, ["n"], {})
+
+    def read():
+        return sorted(tuple(r) for r in parts.read_parts(spark, scratch, "n int", "part").collect())
+
+    assert read() == []
+    replace(1, [0, 1, 2])
+    replace(2, [1])
+    assert read() == [(1, 0), (1, 2), (2, 1)]
+    monkeypatch.setattr(parts, "COMMIT_SCHEMA", "broken")
+    with pytest.raises(Exception):
+        replace(3, [0, 1, 2])
+    monkeypatch.undo()
+    assert read() == [(1, 0), (1, 2), (2, 1)]
+    parts.replace_parts(rows(4).where("part = 0"), scratch, "part", [0, 1], ["n"], {})
+    assert read() == [(1, 2), (4, 0)]
