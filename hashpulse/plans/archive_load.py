@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hashpulse.plans.tiers import TierLayout, load_tiers
+from hashpulse.operators.posts import distinct_posts
+from hashpulse.plans.tiers import TierLayout, load_tiers, write_posts
 from hashpulse.sources.archives import ingest, read_ingested
 
 
 def load_archives(archives: DataFrame, root: str, ingested: str, layout: TierLayout,
-                  as_of: Column, written_at: Column) -> None:
+                  as_of: Column, written_at: Column, keep_posts: bool = False) -> None:
     """Load the named ``archives`` under ``root`` into the tiers, each as one run.
 
     Their parsed rows are stored in the new folder ``ingested``: posts, lines that
@@ -18,9 +19,12 @@ def load_archives(archives: DataFrame, root: str, ingested: str, layout: TierLay
     apart (see :func:`hashpulse.sources.archives.read_ingested`).  A store that
     cannot be read fails the load before any tier changes.  Posts with unreadable
     times are set aside in the tiers' quarantine.  Loading an archive again
-    replaces its run.
+    replaces its run.  With ``keep_posts`` the counted posts are stored as well, which
+    :func:`hashpulse.plans.withdrawal.withdraw_posts` needs.
     """
     ingest(archives, root, ingested)
     posts = read_ingested(archives.sparkSession, ingested, "post").select(
         "archive", "id", "created_at", "lang", F.struct("hashtags").alias("entities"))
+    if keep_posts:
+        write_posts(distinct_posts(posts.withColumn("batch_id", F.col("archive")), keep=("batch_id",)), layout.posts)
     load_tiers(posts, layout, as_of, written_at, run=F.col("archive"))

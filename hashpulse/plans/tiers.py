@@ -6,6 +6,7 @@ Layout under a tier root folder::
     week/rows/weekday=<n>/side=<n>/...    uncompressed Parquet, last 7 days only
     day/load_seq=<n>/...                  one entry per keyword and load
     quarantine/rejected/batch_id=<run>/   posts whose time does not read
+    posts/batch_id=<run>/...              the posts counted, if they may be withdrawn later
 
 A run is one daily archive (the first path component of ``source_file``).
 Loading a run again replaces exactly that run's rows, so a replay is idempotent;
@@ -83,6 +84,10 @@ class TierLayout:
     def rejected(self) -> str:
         return f"{self.root}/quarantine/rejected"
 
+    @property
+    def posts(self) -> str:
+        return f"{self.root}/posts"
+
     @property
     def run_log(self) -> str:
         return f"{self.root}/history_runs"
@@ -184,12 +189,28 @@ def _write_partitioned(df: DataFrame, path: str, partition_by: list[str], codec:
      .parquet(path))
 
 
-def write_history(run_counts: DataFrame, path: str, codec: str = HISTORY_CODEC) -> None:
-    """Store per-run hourly counts in the history tier, replacing those runs."""
-    _write_partitioned(run_counts.select("batch_id", "keyword", "hour_ts", "n"), path,
+def _with_all(runs: DataFrame | None, rows: DataFrame) -> DataFrame:
+    """``rows`` and one of nulls for each run in ``runs``, so that a run without rows is replaced too."""
+    return rows if runs is None else rows.unionByName(runs.select("batch_id").distinct(), allowMissingColumns=True)
+
+
+def write_history(run_counts: DataFrame, path: str, codec: str = HISTORY_CODEC,
+                  runs: DataFrame | None = None) -> None:
+    """Store per-run hourly counts in the history tier, replacing those runs.
+
+    ``runs`` (``batch_id``) names the runs to replace if some of them have no counts.
+    """
+    _write_partitioned(_with_all(runs, run_counts.select("batch_id", "keyword", "hour_ts", "n")), path,
                        ["batch_id"], codec, ["keyword", "hour_ts"])
 
 
+def write_posts(run_posts: DataFrame, path: str, runs: DataFrame | None = None) -> None:
+    """Store the posts that runs have counted (``batch_id`` and the post), replacing those runs."""
+    _write_partitioned(_with_all(runs, run_posts.select(
+        "batch_id", *posts.POST_COLUMNS, post_hour("created_at").alias("hour_ts"))), path,
+                       ["batch_id"], HISTORY_CODEC, ["hour_ts", "id"])
+
+
 def _by_weekday(rows: DataFrame) -> DataFrame:
     return rows.select(*WEEK_COLUMNS, F.weekday("hour_ts").alias("weekday"))
 
@@ -225,9 +246,9 @@ def write_week_rows(rows: DataFrame, path: str, codec: str = WEEK_CODEC) -> None
     _replace_weekdays(_by_weekday(rows), path, list(range(7)), codec)
 
 
-def write_rejects(rejects: DataFrame, path: str) -> None:
+def write_rejects(rejects: DataFrame, path: str, runs: DataFrame | None = None) -> None:
     """Set posts whose time does not read aside, by run."""
-    _write_partitioned(rejects, path, ["batch_id"], "snappy", ["id"])
+    _write_partitioned(_with_all(runs, rejects), path, ["batch_id"], "snappy", ["id"])
 
 
 def next_load_seq(spark: SparkSession, path: str) -> int:
@@ -246,6 +267,15 @@ def day_entries(day_hourly: DataFrame, written_at: Column) -> DataFrame:
         (written_at + F.expr(f"INTERVAL {ENTRY_TTL_SECONDS} SECONDS")).alias("expires_at"))
 
 
+def replace_day(entries: DataFrame, path: str) -> None:
+    """Make ``entries`` the day tier's whole contents, in the place of its last load."""
+    spark = entries.sparkSession
+    loads = [r["load_seq"] for r in spark.read.schema("load_seq bigint").parquet(path).distinct().collect()]
+    emptied = spark.createDataFrame([(seq,) for seq in loads], "load_seq bigint")
+    rows = entries.withColumn("load_seq", F.lit(max(loads)).cast("bigint")).unionByName(emptied, allowMissingColumns=True)
+    _write_partitioned(rows, path, ["load_seq"], DAY_CODEC, ["keyword"])
+
+
 def write_day(entries: DataFrame, path: str, load_seq: int) -> None:
     """Append one load's entries to the day tier under its own ``load_seq``."""
     (entries.withColumn("load_seq", F.lit(load_seq).cast("bigint"))
@@ -260,10 +290,16 @@ def write_day(entries: DataFrame, path: str, load_seq: int) -> None:
 
 def read_runs(spark: SparkSession, path: str) -> DataFrame:
     """Stored per-run rows ``(batch_id, keyword, hour_ts, n)`` of a history-shaped tier."""
-    return spark.read.schema(RUN_TIER_SCHEMA).parquet(path).select(
+    return spark.read.schema(RUN_TIER_SCHEMA).parquet(path).where("keyword is not null").select(
         "batch_id", "keyword", "hour_ts", "n")
 
 
+def read_posts(spark: SparkSession, path: str) -> DataFrame:
+    """The posts that each run has counted."""
+    return spark.read.schema(f"{CLEAN_POST_DDL}, hour_ts timestamp_ntz, batch_id string").parquet(path).where(
+        "id is not null")
+
+
 def read_week_runs(spark: SparkSession, path: str) -> DataFrame:
     """Per-run rows of the week tier."""
     return parts.read_parts(spark, path, WEEK_TIER_SCHEMA, "weekday").select(*WEEK_COLUMNS)
@@ -276,7 +312,7 @@ def summed(run_rows: DataFrame) -> DataFrame:
 
 def read_day(spark: SparkSession, path: str) -> DataFrame:
     """The day tier's current entries: each keyword's entry from its latest load."""
-    stored = spark.read.schema(DAY_TIER_SCHEMA).parquet(path)
+    stored = spark.read.schema(DAY_TIER_SCHEMA).parquet(path).where("keyword is not null")
     order = F.struct("load_seq", "written_at", "payload")
     latest = stored.groupBy("keyword").agg(
         F.max_by(F.struct("keyword", "payload", "written_at", "expires_at"), order).alias("e"))
@@ -284,7 +320,7 @@ def read_day(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_rejects(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(REJECT_SCHEMA).parquet(path)
+    return spark.read.schema(REJECT_SCHEMA).parquet(path).where("reason is not null")
 
 
 # --- jobs -----------------------------------------------------------------------------

@@ -162,6 +162,9 @@ def unpack_archives(archives: DataFrame, root: str, batch_rows: int = BATCH_ROWS
     return lines
 
 
+DELETION_DDL = "delete struct<status:struct<id:bigint>>"
+
+
 def classify_lines(lines: DataFrame) -> DataFrame:
     """Parse unpacked lines with the declared post schema and sort them by outcome.
 
@@ -169,6 +172,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     keys), ``notice`` (another JSON object, such as a deletion or rate
     notice), ``quarantine`` (anything that is not a JSON object: cut-short
     or empty lines), or stays ``missing_archive`` / ``unreadable_member``.
+    ``deleted_id`` is the post that a line asks to delete, if it does.
     """
     keys = F.expr("json_object_keys(line)")
     is_post = F.array_contains(keys, "id") & F.array_contains(keys, "created_at")
@@ -177,10 +181,12 @@ def classify_lines(lines: DataFrame) -> DataFrame:
             .when(is_post, F.lit("post"))
             .otherwise(F.lit("notice")))
     parsed = F.from_json("line", POST_FIELDS)
+    deletion = F.when(keys.isNotNull() & F.col("line").contains('"delete"'), F.from_json("line", DELETION_DDL))
     return lines.select(
         kind.alias("kind"), "archive", "member", "line_no", "line",
         parsed["id"].alias("id"), parsed["created_at"].alias("created_at"),
-        parsed["lang"].alias("lang"), parsed["entities"]["hashtags"].alias("hashtags"))
+        parsed["lang"].alias("lang"), parsed["entities"]["hashtags"].alias("hashtags"),
+        deletion["delete"]["status"]["id"].alias("deleted_id"))
 
 
 def ingest(archives: DataFrame, root: str, out: str) -> None:
@@ -188,17 +194,17 @@ def ingest(archives: DataFrame, root: str, out: str) -> None:
 
     Everything lands in one Parquet table partitioned by ``kind``: typed
     posts, quarantined lines (with member and line number), missing-archive
-    reports and unreadable members.  Notices are dropped.
+    reports, unreadable members and deletion notices.  Other notices are dropped.
     """
     classified = classify_lines(unpack_archives(archives, root))
-    kept = classified.where(F.col("kind") != "notice").withColumn(
-        "line", F.when(F.col("kind") == "post", F.lit(None)).otherwise(F.col("line")))
+    kept = classified.where((F.col("kind") != "notice") | F.col("deleted_id").isNotNull()).withColumn(
+        "line", F.when(F.col("kind").isin("post", "notice"), F.lit(None)).otherwise(F.col("line")))
     kept.write.mode("errorifexists").partitionBy("kind").parquet(out)
 
 
 INGESTED_DDL = ("archive string, member string, line_no bigint, line string, id bigint, "
                 "created_at string, lang string, "
-                "hashtags array<struct<indices:array<bigint>,text:string>>, kind string")
+                "hashtags array<struct<indices:array<bigint>,text:string>>, deleted_id bigint, kind string")
 
 
 def read_ingested(spark, out: str, kind: str) -> DataFrame:
@@ -206,6 +212,12 @@ def read_ingested(spark, out: str, kind: str) -> DataFrame:
     return spark.read.schema(INGESTED_DDL).parquet(out).where(F.col("kind") == kind)
 
 
+def deleted_ids(spark, out: str) -> DataFrame:
+    """The ``id`` of every post that a line of the ingested archives asks to delete, once."""
+    return spark.read.schema(INGESTED_DDL).parquet(out).where("deleted_id is not null").select(
+        F.col("deleted_id").alias("id")).distinct()
+
+
 def stage_lines(archives: DataFrame, root: str, out: str) -> None:
     """Unpack the archives to a staged Parquet table of lines, partitioned by ``kind``."""
     unpack_archives(archives, root).write.mode("errorifexists").partitionBy("kind").parquet(out)
