@@ -21,6 +21,7 @@ from hashpulse.functions.time import (
     day_label, hour_label, ntz_literal, ntz_micros, parse_created_at, post_hour, utc_literal)
 from hashpulse.operators import lookup, posts, related, stored
 from hashpulse.operators import trend as trend_ops
+from hashpulse.plans import keyword_store
 from hashpulse.plans import tiers as t
 from hashpulse.plans import trends
 from hashpulse.plans.tiers import TierLayout, archive_of
@@ -394,6 +395,23 @@ def load_tiers(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF)
     return t.tier_contents(spark, layout)
 
 
+def history_by_keyword(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the history tier, fold its runs into one record per keyword, and read the records back."""
+    layout = _layout(spark, "keyword-store")
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(DEFAULT_AS_OF),
+                 utc_literal(DEFAULT_AS_OF), tiers=("history",))
+    keyword_store.fold_runs(t.read_runs(spark, layout.history), f"{layout.root}/keywords")
+    return keyword_store.read_keywords(spark, f"{layout.root}/keywords")
+
+
+def run_edge_trends(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Load the history tier and trend every keyword from the few hours of each run that a trend needs."""
+    layout = _layout(spark, "run-edges")
+    t.load_tiers(_tweets(spark, tables_dir), layout, ntz_literal(DEFAULT_AS_OF),
+                 utc_literal(DEFAULT_AS_OF), tiers=("history",))
+    return trend_ops.trend_table(t.summed(t.read_run_edges(spark, layout.history))).drop("points")
+
+
 def tier_keyword_trends(spark: SparkSession, tables_dir: str, as_of: str = DEFAULT_AS_OF) -> DataFrame:
     """Load the tiers, then look every searched keyword up in each and report its trend there, or a miss."""
     keys = lookup.requested_keys(_searches(spark, tables_dir), drop_empty=True)

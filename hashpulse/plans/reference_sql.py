@@ -514,6 +514,19 @@ WITH {_RUN_COUNTS}
 SELECT batch_id, keyword, hour_ts, n FROM runs_hourly
 """
 
+HISTORY_BY_KEYWORD_SQL = f"""
+WITH {_RUN_COUNTS},
+hours AS (SELECT keyword, hour_ts, sum(n)::BIGINT AS n FROM runs_hourly GROUP BY keyword, hour_ts)
+SELECT keyword, map(list(strftime(hour_ts, '%Y-%-m-%-d %-H:00')), list(n)) AS hours FROM hours GROUP BY keyword
+"""
+
+RUN_EDGE_TRENDS_SQL = f"""
+WITH {_RUN_COUNTS},
+hours AS (SELECT keyword, hour_ts, sum(n)::BIGINT AS n FROM runs_hourly GROUP BY keyword, hour_ts),
+{_trend('hours', 'keyword')}
+SELECT keyword, base_n, last_n, percent, direction, holding FROM trend
+"""
+
 LOAD_WEEK_TIER_SQL = f"""
 WITH {_RUN_COUNTS}
 SELECT batch_id, keyword, hour_ts, n FROM runs_hourly WHERE {_IN_WEEK}

@@ -30,7 +30,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hashpulse.functions.series_json import series_to_object_json
@@ -199,9 +199,13 @@ def write_history(run_counts: DataFrame, path: str, codec: str = HISTORY_CODEC,
     """Store per-run hourly counts in the history tier, replacing those runs.
 
     ``runs`` (``batch_id``) names the runs to replace if some of them have no counts.
+    Each keyword's first two hours and its last one in a run are marked as its ``edge``
+    and lie together, for :func:`read_run_edges`.
     """
-    _write_partitioned(_with_all(runs, run_counts.select("batch_id", "keyword", "hour_ts", "n")), path,
-                       ["batch_id"], codec, ["keyword", "hour_ts"])
+    hours = Window.partitionBy("batch_id", "keyword").orderBy("hour_ts")
+    edge = (F.row_number().over(hours) <= 2) | F.lead("hour_ts").over(hours).isNull()
+    _write_partitioned(_with_all(runs, run_counts.select("batch_id", "keyword", "hour_ts", "n", edge.alias("edge"))),
+                       path, ["batch_id"], codec, ["edge", "keyword", "hour_ts"])
 
 
 def write_posts(run_posts: DataFrame, path: str, runs: DataFrame | None = None) -> None:
@@ -294,6 +298,17 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
         "batch_id", "keyword", "hour_ts", "n")
 
 
+def read_run_edges(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of :func:`read_runs` that all-time trends need: each run's first two hours and last one by keyword.
+
+    A trend compares a keyword's second hour with its last.  Over all runs these are among
+    the runs' own first two and last, with the counts of every run that has them, so the
+    trends of old runs and a new one come from these rows without reading the other hours.
+    """
+    return spark.read.schema(f"{RUN_TIER_SCHEMA}, edge boolean").parquet(path).where("edge").select(
+        "batch_id", "keyword", "hour_ts", "n")
+
+
 def read_posts(spark: SparkSession, path: str) -> DataFrame:
     """The posts that each run has counted."""
     return spark.read.schema(f"{CLEAN_POST_DDL}, hour_ts timestamp_ntz, batch_id string").parquet(path).where(

@@ -57,6 +57,8 @@ CASES = {
     "keyword_series": (catalog.keyword_series, ref.KEYWORD_SERIES_SQL),
     "tweet_series": (catalog.tweet_series, ref.TWEET_SERIES_SQL),
     "parquet_report": (catalog.parquet_report, ref.PARQUET_REPORT_SQL),
+    "history_by_keyword": (catalog.history_by_keyword, ref.HISTORY_BY_KEYWORD_SQL),
+    "run_edge_trends": (catalog.run_edge_trends, ref.RUN_EDGE_TRENDS_SQL),
     "day_buckets": (catalog.day_buckets, ref.DAY_BUCKETS_SQL),
     "rejected_tweets": (catalog.rejected_tweets, ref.REJECTED_TWEETS_SQL),
     "load_history_tier": (catalog.load_history_tier, ref.LOAD_HISTORY_TIER_SQL),
