@@ -26,10 +26,10 @@ from tokenizers import Tokenizer
 from hashpulse.llm.token_files import pack, unpack
 
 #: Bytes of text in a block, about, and shares of the distinct words.
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 8 << 20
 SHARES = 256
 #: Distinct words that a task remembers; it starts anew when they are more.
-REMEMBERED = 2_000_000
+REMEMBERED = 400_000
 
 
 def _dealt(words: set[bytes]) -> list[list[bytes]]:
@@ -115,8 +115,16 @@ def _encoded(definition: str):
 def _assembled(pieces: list[str]):
     def run(docs: pa.Table, coded: pa.Table) -> pa.Table:
         decompress = zstandard.ZstdDecompressor().decompress
-        texts = [decompress(text.as_buffer()).split() if text.is_valid else [] for text in docs["text"]]
-        lists = _dealt(set().union(*texts))
+        frames = [text.as_buffer() if text.is_valid else None for text in docs["text"]]
+
+        def texts() -> Iterator[list[bytes]]:
+            """The words of each text; never those of all at once, as they take ten times the text's memory."""
+            return (decompress(frame).split() if frame is not None else [] for frame in frames)
+
+        distinct: set[bytes] = set()
+        for words in texts():
+            distinct.update(words)
+        lists = _dealt(distinct)
         ids_of: dict[bytes, bytes] = {}
         text_of: dict[bytes, str] = {}
         for row in coded.to_pylist():
@@ -130,8 +138,8 @@ def _assembled(pieces: list[str]):
                 text_of[word] = " ".join([pieces[i] for i in own.tolist()])
         return pa.table({
             "doc_id": docs["doc_id"],
-            "ids": pa.array([b"".join([ids_of[w] for w in words]) for words in texts], pa.large_binary()).cast(pa.binary()),
-            "decoded": pa.array([" ".join([t for w in words if (t := text_of[w])]) for words in texts], pa.string())})
+            "ids": pa.array([b"".join([ids_of[w] for w in words]) for words in texts()], pa.large_binary()).cast(pa.binary()),
+            "decoded": pa.array([" ".join([t for w in words if (t := text_of[w])]) for words in texts()], pa.string())})
     return run
 
 
