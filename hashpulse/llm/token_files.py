@@ -22,6 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hashpulse.llm.staging import staged
 from hashpulse.llm.wordwise import WordwiseEncoder
 
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
@@ -49,29 +50,44 @@ def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
     return fours[starts] & _MASKS[lengths]
 
 
-def _counted(shared: Broadcast, end: int):
+def _encoded(shared: Broadcast, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder: WordwiseEncoder = shared.value
-        counts = np.zeros(encoder.size, np.int64)
         for batch in batches:
-            for text in batch["text"]:
-                counts += np.bincount(encoder.encode(text.as_py() or ""), minlength=encoder.size)
-            counts[end] += len(batch)
+            ids = [np.append(encoder.encode(text.as_py() or ""), end) for text in batch["text"]]
+            packed = [pack(x) for x in ids]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()),
+                 *(pa.array([x[i] for x in packed], pa.binary()) for i in (0, 1))],
+                ["doc_id", "n_tokens", "control", "data"])
+    return run
+
+
+def _numbers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
+    """The numbers of each row."""
+    for control, data, n in zip(batch["control"], batch["data"], batch["n_tokens"].to_pylist()):
+        yield unpack(control.as_py(), data.as_py(), n)
+
+
+def _counted(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(size, np.int64)
+        for batch in batches:
+            for ids in _numbers(batch):
+                counts += np.bincount(ids, minlength=size)
         ids = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
     return run
 
 
-def _packed(shared: Broadcast, end: int, rank_of: np.ndarray):
+def _ranked(rank_of: np.ndarray):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder: WordwiseEncoder = shared.value
         part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ranks = rank_of[np.append(encoder.encode(text.as_py() or ""), end)]
-                rows.append((part, doc_id, offset, len(ranks), *pack(ranks)))
-                offset += len(ranks)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _numbers(batch)):
+                rows.append((part, doc_id, offset, len(ids), *pack(rank_of[ids])))
+                offset += len(ids)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, field.type) for column, field in zip(zip(*rows), _ROW)], schema=_ROW)
     return run
@@ -93,14 +109,16 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) ->
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     encoder = WordwiseEncoder.from_file(tokenizer)
     shared = spark.sparkContext.broadcast(encoder)
-    ranked = (texts.select("text").mapInArrow(_counted(shared, end), "id long, n long").groupBy("id")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Encoding takes longest by far, so ids are kept; they are counted, put in order and ranked in place of the texts.
+    ids = staged(texts.mapInArrow(_encoded(shared, end), "doc_id long, n_tokens long, control binary, data binary"), "ids")
+    ranked = (ids.mapInArrow(_counted(encoder.size), "id long, n long").groupBy("id")
               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").select("id").toPandas()["id"].to_numpy(np.int64))
     rank_of = np.zeros(encoder.size, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
     spark.createDataFrame([(ranked.astype("<u4").tobytes(),)], "ids binary").coalesce(1).write.parquet(f"{folder}/ranks")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (texts.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_packed(shared, end, rank_of), _ROW_SQL).write.parquet(f"{folder}/documents"))
+    (ids.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
+     .mapInArrow(_ranked(rank_of), _ROW_SQL).write.parquet(f"{folder}/documents"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

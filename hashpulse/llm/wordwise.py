@@ -64,9 +64,10 @@ class WordwiseEncoder:
             # Here and there blanks stand together: part only at single ones.
             first, *words = _BREAK.split(text)
             new = list({word for word in words if word not in self.known})
-            odd = [w for w in new if " " in w or w[-1].isspace()]
-            if odd:
-                return np.concatenate([self._ids(first), *(self._ids(" " + word) for word in words)])
+            # Those with blanks of their own are not told apart in what is encoded together.
+            odd = {w for w in new if " " in w or w[-1].isspace()}
+            self.known.update((w, self._ids(" " + w).tobytes()) for w in odd)
+            new = [w for w in new if w not in odd]
         if new:
             self._learn(new)
         return np.concatenate([self._ids(first), np.frombuffer(b"".join([self.known[w] for w in words]), "<u4")])
