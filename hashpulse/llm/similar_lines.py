@@ -48,21 +48,18 @@ def _parity(words: str) -> Column:
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(flip(word)))
 
 
-def _levels(docs: DataFrame) -> Column:
-    """A constant array: for each class of words, a number that grows with how often they occur."""
+def _levels(docs: DataFrame) -> DataFrame:
+    """One row: for each class of words, a number that grows with how often they occur."""
     word = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
     counts = docs.select(word).groupBy(F.xxhash64("word").bitwiseAND(CLASSES - 1).alias("class")).count()
-    level = F.least(F.lit(127), F.floor(3 * F.log2("count")))
-    blocks = counts.groupBy(F.shiftright("class", 10)).agg(
-        F.collect_list((F.col("class") * 128 + level).cast("int")).alias("levels"))
-    levels = ["0"] * CLASSES
-    for block in blocks.toLocalIterator():
-        for n in block["levels"]:
-            levels[n >> 7] = str(n & 127)
-    return F.split(F.lit(",".join(levels)), ",").cast("array<int>")
+    level = F.least(F.lit(127), F.floor(3 * F.log2("count"))).cast("int").alias("level")
+    every = counts.select("class", level).union(docs.sparkSession.range(CLASSES).select("id", F.lit(0)))
+    by_class = every.groupBy("class").agg(F.max("level").alias("level"))
+    return staged(by_class.agg(F.array_sort(F.collect_list(F.struct("class", "level"))).alias("levels"))
+                  .select(F.col("levels.level").alias("levels")), "levels")
 
 
-def _by_rarity(words: str, levels: Column) -> Column:
+def _by_rarity(words: str, levels: str) -> Column:
     """Hashed words, the rarest first; each has its level in the upper bits."""
     def ranked(word: Column) -> Column:
         level = F.coalesce(F.get(levels, word.bitwiseAND(CLASSES - 1).cast("int")), F.lit(0))
@@ -119,9 +116,11 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     levels = _levels(docs)
     words = (lines.join(small(copies), _PLACE, "left_anti").select(*_PLACE, _hashed(F.col("content")).alias("words"))
              .withColumn("size", F.size("words")))
+    # A subquery, so that the levels are neither part of the plan's text nor of any row.
+    words = words.withColumn("levels", levels.scalar())
     # Similar lines share a word before their last ``percent`` hundredths.
     prefix = F.expr(f"size - ({percent} * size + 99) div 100 + 1").cast("int")
-    ranked = words.select(*_PLACE, "size", _parity("words").alias("bits"), _by_rarity("words", levels).alias("ranked"))
+    ranked = words.select(*_PLACE, "size", _parity("words").alias("bits"), _by_rarity("words", "levels").alias("ranked"))
     prefixes = staged(ranked.select(*_PLACE, "size", "bits", F.xxhash64("ranked").alias("mark"),
                                     F.slice("ranked", 1, prefix).alias("rarest")), "prefixes")
     same_words = Window.partitionBy("mark", "size").orderBy(*_PLACE)

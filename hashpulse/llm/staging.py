@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.sources.tables import new_work_dir
@@ -19,14 +19,25 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-#: Rows of a few numbers each that are sent to every executor at most.
-SMALL_ROWS = 4_000_000
+#: What is sent to every executor at most.
+SMALL_BYTES = 32 << 20
 
 
-def small(keys: DataFrame, rows: int = SMALL_ROWS) -> DataFrame:
-    """``keys`` with a hint to broadcast them, if they are counted to be ``rows`` at most; else as they are.
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in an executor's memory."""
+    sizes = {"string": F.octet_length, "binary": F.octet_length, "array": lambda column: 8 * F.size(column)}
+    total = F.lit(32)
+    for field in rows.schema:
+        measure = sizes.get(field.dataType.typeName())
+        total = total + (F.lit(8) if measure is None else F.coalesce(measure(F.col(field.name)), F.lit(0)))
+    return total
 
-    For staged keys of one or two numbers a row, so that the larger side of a join
-    need not be shuffled; beyond the bound Spark shuffles both sides.
+
+def small(keys: DataFrame, size: int = SMALL_BYTES) -> DataFrame:
+    """``keys`` with a hint to broadcast them, if they are measured to take ``size`` bytes at most; else as they are.
+
+    For staged keys, so that the larger side of a join need not be shuffled; beyond the
+    bound Spark shuffles both sides.
     """
-    return F.broadcast(keys) if keys.count() <= rows else keys
+    taken = keys.agg(F.sum(_row_bytes(keys).cast("long"))).first()[0] or 0
+    return F.broadcast(keys) if taken <= size else keys
