@@ -13,20 +13,19 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from hashpulse.operators import posts
 from hashpulse.plans.tiers import archive_of, read_runs, summed, write_history
+from hashpulse.sources import parts
 
 RUN_LOG_SCHEMA = "batch_id string"
 
 
 def logged_runs(spark: SparkSession, log_path: str) -> DataFrame:
-    """Names of completed runs (empty when nothing was logged yet)."""
-    try:
-        return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
-    except AnalysisException:
+    """Names of completed runs (empty when nothing was logged yet); a log that cannot be read is an error."""
+    if not parts.exists(spark, log_path):
         return spark.createDataFrame([], RUN_LOG_SCHEMA)
+    return spark.read.schema(RUN_LOG_SCHEMA).parquet(log_path)
 
 
 def pending_runs(tweets: DataFrame, run: Column, log_path: str) -> list[str]:
