@@ -7,6 +7,7 @@ Layout under a tier root folder::
     day/load_seq=<n>/...                  one entry per keyword and load
     quarantine/rejected/batch_id=<run>/   posts whose time does not read
     posts/batch_id=<run>/...              the posts counted, if they may be withdrawn later
+    streamed_posts/span=<n>/epoch=<n>/... the posts counted from a stream
 
 A run is one daily archive (the first path component of ``source_file``).
 Loading a run again replaces exactly that run's rows, so a replay is idempotent;
@@ -88,6 +89,10 @@ class TierLayout:
     def posts(self) -> str:
         return f"{self.root}/posts"
 
+    @property
+    def streamed(self) -> str:
+        return f"{self.root}/streamed_posts"
+
     @property
     def run_log(self) -> str:
         return f"{self.root}/history_runs"

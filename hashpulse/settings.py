@@ -27,12 +27,9 @@ LARGE_CLUSTER = {
 
 
 # Settings that must be given when the session starts: reliable checkpoints
-# (the one-pass tier load writes one) are removed once nothing refers to them,
-# and streaming state lives in RocksDB instead of executor heap.
+# (the one-pass tier load writes one) are removed once nothing refers to them.
 STARTUP = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

@@ -23,10 +23,10 @@ from pyspark.sql.utils import AnalysisException
 COMMIT_SCHEMA = "seq bigint, sides map<int,int>"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
+def exists(spark: SparkSession, path: str, **options: str) -> bool:
     """Whether a table has been written at ``path``; any failure but a missing path is raised."""
     try:
-        spark.read.schema("seq bigint").parquet(path)
+        spark.read.schema("seq bigint").options(**options).parquet(path)
     except AnalysisException as failure:
         if failure.getCondition() == "PATH_NOT_FOUND":
             return False

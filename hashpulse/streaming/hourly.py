@@ -1,102 +1,59 @@
 """Hourly mention counts and tier feeds from a live stream of posts.
 
-Posts arrive in delivery (``received_at``) order.  Only the earliest
-delivery of each post id counts, and it is dropped when it arrives two
-hours or more after the end of its hour.  Picking the earliest delivery
-exactly needs per-id state: ``applyInPandasWithState`` keeps a flag per id
-until the event-time watermark passes the point after which any further
-copy would be late anyway, so the state stays bounded by a few hours of
-ids.  Within one micro-batch all copies of an id reach the same call, so
-the earliest is chosen even when copies share a batch.
-
-Sinks are idempotent: each micro-batch writes its counts under its own
+Posts arrive in delivery (``received_at``) order.  Each micro-batch is aggregated with
+built-in functions and compared with the posts that earlier ones counted (see
+:mod:`hashpulse.streaming.counted`), so a post that comes again counts once, however
+late it comes, and no state is kept for each id in memory.
+
+Sinks are idempotent: each micro-batch writes what it counts under its own
 epoch with dynamic partition overwrite, so a batch replayed after a restart
 replaces itself and the checkpoint guarantees no batch is skipped.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-
-from hashpulse.functions.time import ntz_micros, post_hour
-
-MENTION_DDL = "keyword string, hour_ts timestamp_ntz"
-STATE_DDL = "seen boolean"
-
-
-def _earliest_delivery(late_after: timedelta):
-    late_us = int((late_after + timedelta(hours=1)).total_seconds() * 1_000_000)
-
-    def pick(key, frames, state):
-        if state.hasTimedOut:
-            state.remove()
-            return
-        if state.exists:
-            return
-        first = None
-        for frame in frames:
-            if len(frame):
-                row = frame.iloc[int(frame["received_us"].to_numpy().argmin())]
-                if first is None or row["received_us"] < first["received_us"]:
-                    first = row
-        if first is None:
-            return
-        received_us, deadline_us = int(first["received_us"]), int(first["hour_us"]) + late_us
-        state.update((True,))
-        state.setTimeoutTimestamp(max(deadline_us, received_us) // 1000 + 1)
-        if received_us >= deadline_us:
-            return
-        tags = [t for t in first["tags"] if t is not None]
-        if tags:
-            yield pd.DataFrame({"keyword": tags, "hour_ts": [first["hour_ts"]] * len(tags)})
-    return pick
-
-
-def clean_stream(posts: DataFrame, lang: str = "en") -> DataFrame:
-    """English posts with hashtags and a readable time, keyed for the state step."""
-    hour = post_hour("created_at")
-    return (posts.where((F.col("lang") == lang) & (F.size("entities.hashtags") > 0))
-            .select("id", "received_at", hour.alias("hour_ts"),
-                    F.transform("entities.hashtags", lambda t: t["text"]).alias("tags"))
-            .where(F.col("hour_ts").isNotNull())
-            .select("id", "received_at", "hour_ts", "tags",
-                    F.unix_micros("received_at").alias("received_us"),
-                    ntz_micros("hour_ts").alias("hour_us")))
-
-
-def first_delivery_mentions(posts: DataFrame, late_after: timedelta = timedelta(hours=2),
-                            disorder: str = "1 hour", lang: str = "en") -> DataFrame:
-    """Streaming ``(keyword, hour_ts)`` mentions of each post's earliest, timely delivery.
-
-    ``disorder`` is how far delivery order may run backwards in the stream
-    (the watermark delay on ``received_at``).
+
+from hashpulse.functions.time import ntz_literal, ntz_micros, post_hour
+from hashpulse.operators import posts as post_ops
+from hashpulse.plans import tiers
+from hashpulse.streaming.counted import first_counted
+
+
+def first_deliveries(posts: DataFrame, lang: str = "en") -> DataFrame:
+    """The earliest delivery of each id among posts with hashtags and a readable time.
+
+    Returns ``id``, ``received_at``, ``hour_ts`` and ``tags``.  Of copies received at the
+    same time, the one with the least hour and tags counts.
     """
-    keyed = clean_stream(posts, lang).withWatermark("received_at", disorder)
-    return keyed.groupBy("id").applyInPandasWithState(
-        _earliest_delivery(late_after), MENTION_DDL, STATE_DDL, "append",
-        GroupStateTimeout.EventTimeTimeout)
+    clean = (posts.where((F.col("lang") == lang) & (F.size("entities.hashtags") > 0))
+             .select("id", "received_at", post_hour("created_at").alias("hour_ts"),
+                     F.transform("entities.hashtags", lambda tag: tag["text"]).alias("tags"))
+             .where("hour_ts is not null"))
+    return (clean.groupBy("id").agg(F.min(F.struct("received_at", "hour_ts", "tags")).alias("first"))
+            .select("id", "first.*"))
 
 
-def write_epoch(sink: str):
-    """A ``foreachBatch`` writer: the batch's hourly counts under its own epoch."""
-    def write(batch: DataFrame, epoch: int) -> None:
-        counts = (batch.groupBy("keyword", "hour_ts").agg(F.count(F.lit(1)).alias("n"))
-                  .withColumn("epoch", F.lit(epoch).cast("bigint")))
-        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("epoch").parquet(sink))
-    return write
+def timely_mentions(deliveries: DataFrame, late_after: timedelta = timedelta(hours=2)) -> DataFrame:
+    """``(keyword, hour_ts)`` of deliveries received before ``late_after`` has passed since the end of their hour."""
+    allowed = (late_after + timedelta(hours=1)) // timedelta(microseconds=1)
+    return (deliveries.where(F.unix_micros("received_at") < ntz_micros("hour_ts") + allowed)
+            .select(F.explode("tags").alias("keyword"), "hour_ts").where("keyword is not null"))
 
 
 def run_hourly_counts(posts: DataFrame, sink: str, checkpoint: str,
                       late_after: timedelta = timedelta(hours=2)) -> None:
     """Process everything available now, then stop; rerun to pick up new data."""
-    query = (first_delivery_mentions(posts, late_after).writeStream
-             .foreachBatch(write_epoch(sink))
+    def write(batch: DataFrame, epoch: int) -> None:
+        new = first_counted(first_deliveries(batch), f"{sink}/posts", epoch, ["id"])
+        counts = post_ops.count_mentions(timely_mentions(new, late_after)).withColumn("epoch", F.lit(epoch).cast("bigint"))
+        (counts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("epoch").parquet(f"{sink}/counts"))
+
+    query = (posts.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -106,49 +63,51 @@ def run_hourly_counts(posts: DataFrame, sink: str, checkpoint: str,
 def read_hourly_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Final counts: the sum over epochs of each ``(keyword, hour_ts)``."""
     stored = spark.read.schema("keyword string, hour_ts timestamp_ntz, n bigint, epoch bigint") \
-        .parquet(sink)
+        .parquet(f"{sink}/counts")
     return stored.groupBy("keyword", "hour_ts").agg(F.sum("n").alias("n"))
 
 
 # --- continuous tier feed ------------------------------------------------------------
 
-def feed_tiers(posts: DataFrame, layout, as_of: Column, checkpoint: str,
-               redelivery_horizon: str = "2 days", lang: str = "en") -> None:
-    """Feed history, week and day tiers from the post stream, one run per micro-batch.
+def _reached(batch: DataFrame, week: str) -> Column:
+    """The time that the stream has reached: its latest delivery, and never before what the week tier holds."""
+    start = datetime(1970, 1, 1)
+    received = batch.agg(F.max(F.unix_micros("received_at"))).first()[0] or 0
+    stored = tiers.read_week_runs(batch.sparkSession, week).agg(F.max("hour_ts")).first()[0] or start
+    return ntz_literal(str(max(start + timedelta(microseconds=received), stored + timedelta(hours=1))))
 
-    Redelivered posts are dropped within ``redelivery_horizon`` of their
-    first delivery, so runs are disjoint and tiers count each post once.
-    Each micro-batch is a run ``stream-<epoch>``: it replaces its own
-    rows in history and week, and refreshes the day entries of every keyword it
-    touched from the week tier's last day.  Day entries take the next place in
-    the order that batch loads use too, so neither hides the other's keywords.
-    """
-    from hashpulse.operators import posts as post_ops
-    from hashpulse.plans import tiers
 
-    fresh = (posts.withWatermark("received_at", redelivery_horizon)
-             .select("received_at", "id", "created_at", "lang",
-                     F.col("entities.hashtags").alias("hashtags"))
-             .where((F.col("lang") == lang) & (F.size("hashtags") > 0))
-             .dropDuplicatesWithinWatermark(["id", "created_at", "lang", "hashtags"]))
+def feed_tiers(posts: DataFrame, layout: tiers.TierLayout, checkpoint: str, as_of: Column | None = None,
+               lang: str = "en") -> None:
+    """Feed history, week and day tiers from the post stream, one run per micro-batch.
 
+    A post that was counted before is left out, however long ago that was, so runs are
+    disjoint and tiers count each post once.  Each micro-batch is a run
+    ``stream-<epoch>``: it replaces its own rows in history and week, and refreshes the
+    day entries of every keyword it touched from the week tier's last day.  Day entries
+    take the next place in the order that batch loads use too, so neither hides the
+    other's keywords.  The week and the day end at ``as_of``, or else at the latest
+    delivery so far, so that they move on with the stream.
+    """
     def write(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         run = f"stream-{epoch:010d}"
+        until = _reached(batch, layout.week) if as_of is None else as_of
+        new = first_counted(post_ops.distinct_posts(batch, lang), layout.streamed, epoch, list(post_ops.POST_COLUMNS))
         counts = post_ops.count_mentions(
-            post_ops.mentions(batch.withColumn("batch_id", F.lit(run)), keep=("batch_id",)),
+            post_ops.mentions(new.withColumn("batch_id", F.lit(run)), keep=("batch_id",)),
             keys=("batch_id",)).persist()
         tiers.write_history(counts, layout.history)
-        tiers.write_week(counts, layout.week, as_of)
+        tiers.write_week(counts, layout.week, until)
         touched = counts.select("keyword").distinct()
         recent = tiers.read_week_runs(spark, layout.week)
-        day_rows = (tiers.summed(recent.where(tiers.in_window(F.col("hour_ts"), as_of, 1)))
+        day_rows = (tiers.summed(recent.where(tiers.in_window(F.col("hour_ts"), until, 1)))
                     .join(touched, "keyword", "left_semi"))
         entries = tiers.day_entries(day_rows, F.current_timestamp())
         tiers.write_day(entries, layout.day, tiers.next_load_seq(spark, layout.day))
         counts.unpersist()
 
-    query = (fresh.writeStream.foreachBatch(write)
+    query = (posts.writeStream.foreachBatch(write)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())

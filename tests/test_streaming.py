@@ -1,4 +1,4 @@
-"""Streaming counts: earliest delivery per id, late posts dropped, restarts exact.
+"""Streaming counts and tier feeds: posts count once however late they come again, restarts exact.
 
 All posts here are made up for the test.
 """
@@ -8,7 +8,9 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+from hashpulse.plans import tiers
 from hashpulse.streaming import hourly
+from hashpulse.streaming.counted import first_counted
 from tests.fixtures import TWEET_DDL, UTC, tags
 
 
@@ -33,16 +35,22 @@ BATCHES = [
 ]
 
 
+def _arrive(spark, scratch, source, i, rows):
+    """The ``i``-th file of a stream."""
+    stage = os.path.join(scratch, f"stage{i}")
+    spark.createDataFrame(rows, TWEET_DDL).coalesce(1).write.parquet(stage)
+    os.makedirs(source, exist_ok=True)
+    for name in os.listdir(stage):
+        if name.endswith(".parquet"):
+            os.replace(os.path.join(stage, name), os.path.join(source, f"{i:03d}.parquet"))
+
+
 def test_stream_counts_survive_restart(spark, scratch):
     source, sink, ckpt = (os.path.join(scratch, p) for p in ("src", "sink", "ckpt"))
     os.makedirs(source)
     stream = spark.readStream.schema(TWEET_DDL).option("maxFilesPerTrigger", 1).parquet(source)
     for i, rows in enumerate(BATCHES):
-        spark.createDataFrame(rows, TWEET_DDL).coalesce(1).write.mode("append").parquet(
-            os.path.join(scratch, f"stage{i}"))
-        for name in os.listdir(os.path.join(scratch, f"stage{i}")):
-            if name.endswith(".parquet"):
-                os.replace(os.path.join(scratch, f"stage{i}", name), os.path.join(source, f"{i:03d}.parquet"))
+        _arrive(spark, scratch, source, i, rows)
         hourly.run_hourly_counts(stream, sink, ckpt)
     got = sorted((r["keyword"], r["hour_ts"].hour, r["n"])
                  for r in hourly.read_hourly_counts(spark, sink).collect())
@@ -51,3 +59,42 @@ def test_stream_counts_survive_restart(spark, scratch):
     again = sorted((r["keyword"], r["hour_ts"].hour, r["n"])
                    for r in hourly.read_hourly_counts(spark, sink).collect())
     assert again == got
+
+
+def test_tiers_count_a_post_once_and_move_on_with_the_stream(spark, scratch):
+    source, ckpt = (os.path.join(scratch, p) for p in ("src", "ckpt"))
+    layout = tiers.TierLayout(os.path.join(scratch, "tiers"))
+    os.makedirs(source)
+    stream = spark.readStream.schema(TWEET_DDL).option("maxFilesPerTrigger", 1).parquet(source)
+    weeks_later = dt.datetime(2019, 10, 2, 7, 30, tzinfo=UTC)
+    october = "Wed Oct 02 07:%02d:00 +0000 2019"
+    batches = [[_post(1, 1, _at(6, 5), "rain", "rain"), _post(1 << 60, 2, _at(6, 6), "sun")],
+               [_post(1, 1, weeks_later, "rain", "rain"), _post(1 << 60, 2, weeks_later, "sun"),
+                _post(2, 3, weeks_later, "rain", created=october)],
+               [_post(2, 3, weeks_later, "rain", created=october)]]
+    held = []
+    for i, rows in enumerate(batches):
+        _arrive(spark, scratch, source, i, rows)
+        hourly.feed_tiers(stream, layout, ckpt)
+        held.append({name: sorted((r["keyword"], r["hour_ts"].month, r["n"]) for r in rows.collect()) for name, rows in (
+            ("history", tiers.summed(tiers.read_runs(spark, layout.history))),
+            ("week", tiers.summed(tiers.read_week_runs(spark, layout.week))))})
+    august = [("rain", 8, 2), ("sun", 8, 1)]
+    assert held[0] == {"history": august, "week": august}
+    assert held[1] == held[2] == {"history": sorted([*august, ("rain", 10, 1)]), "week": [("rain", 10, 1)]}
+
+
+def test_a_repeated_micro_batch_finds_the_same_posts(spark, scratch):
+    path = os.path.join(scratch, "counted")
+
+    def count(epoch, *rows):
+        posts = spark.createDataFrame(rows, "id bigint, note string")
+        return set(map(tuple, first_counted(posts, path, epoch, ["id"]).collect()))
+
+    far = 1 << 60
+    assert count(0) == set()
+    assert count(1, (5, "a"), (far, None), (-3, "b"), (None, "c")) == {(-3, "b"), (5, "a"), (far, None), (None, "c")}
+    second = (5, "other"), (6, "d"), (far, "late"), (None, "e")
+    assert count(2, *second) == {(6, "d")}
+    assert count(2, *second) == {(6, "d")}
+    assert count(3, *second) == set()
