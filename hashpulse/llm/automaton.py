@@ -4,7 +4,8 @@ The expressions become one non-deterministic automaton, subset construction make
 it deterministic, and equal states are merged.  It answers whether any expression
 matches anywhere, in one step for each byte.  Bytes that lead every state back to
 the start part a text into pieces that can be scanned side by side: numpy advances
-all pieces by one byte at a time.
+all pieces by one byte at a time.  Long pieces are cut into parts that are scanned side
+by side too, and scanned again where the part before ends in another state than assumed.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from re import _parser
 import numpy as np
 
 FOUND = 1
+#: Bytes of a long piece that are scanned in a row.
+PART_BYTES = 4096
 
 
 class _Network:
@@ -102,18 +105,40 @@ class Automaton:
         back = np.delete(self.steps, FOUND, axis=0) == 0
         return bytes(np.flatnonzero(back.all(axis=0)[self.kinds]).tolist())
 
-    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    def find(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, part_bytes: int = PART_BYTES) -> np.ndarray:
         """Which pieces of ``data`` hold a match."""
-        kinds, flat, width = self.kinds[data], self.steps.ravel() * self.steps.shape[1], self.steps.shape[1]
+        kinds = self.kinds[data]
+        parts = np.maximum(1, -((starts - ends) // part_bytes))
+        piece = np.repeat(np.arange(len(starts)), parts)
+        turn = np.arange(len(piece)) - np.repeat(np.cumsum(parts) - parts, parts)
+        begin = starts[piece] + turn * part_bytes
+        end = np.minimum(begin + part_bytes, ends[piece])
+        # Each part first starts afresh.  That misses only matches that began before it.
+        entered = np.zeros(len(piece), np.int32)
+        left = self._advance(kinds, begin, end, entered)
+        while True:
+            before = np.where(turn > 0, np.roll(left, 1), 0)
+            again = np.flatnonzero((before != entered) & (before != FOUND))
+            if not len(again):
+                break
+            entered[again] = before[again]
+            left[again] = self._advance(kinds, begin[again], end[again], entered[again])
+        found = np.zeros(len(starts), bool)
+        found[piece[left == FOUND]] = True
+        return found
+
+    def _advance(self, kinds: np.ndarray, starts: np.ndarray, ends: np.ndarray, entered: np.ndarray) -> np.ndarray:
+        """The state behind each stretch of bytes, given by their kinds, that is entered in the given state."""
+        flat, width = self.steps.ravel() * self.steps.shape[1], self.steps.shape[1]
         order = np.argsort(starts - ends, kind="stable")
         at, size = starts[order], (ends - starts)[order]
         going_on = len(size) - np.searchsorted(size[::-1], np.arange(size[0] if len(size) else 0), side="right")
-        state = np.zeros(len(order), np.int32)
+        state = entered[order] * width
         for step, n in enumerate(going_on.tolist()):
             state[:n] = flat[state[:n] + kinds[at[:n] + step]]
-        found = np.zeros(len(order), bool)
-        found[order] = state == FOUND * width
-        return found
+        left = np.empty_like(state)
+        left[order] = state // width
+        return left
 
 
 def _kinds_of_bytes(network: _Network) -> tuple[np.ndarray, list[int]]:
