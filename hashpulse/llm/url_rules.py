@@ -6,6 +6,9 @@ and the bounds of the rules' intervals are sorted together and swept once.  A ru
 is pushed where its interval begins and popped where it ends; as prefixes are
 nested or apart, the number of open rules tells which one is innermost: the last
 that was pushed to that depth.
+
+Each host that has rules is swept on its own.  URLs under a host that holds many of them
+are dealt out to several sweeps, and only that host's rules are copied to each.
 """
 
 from __future__ import annotations
@@ -13,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hashpulse.llm.staging import small, staged
+
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _URL = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 
@@ -27,9 +32,13 @@ def url_path(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, _URL, 2), F.lit(""))
 
 
-def _key(labels: Column, path: Column) -> Column:
+def _backwards(labels: Column) -> Column:
+    return F.array_join(F.reverse(labels), ".")
+
+
+def _key(domain: str, path: str) -> Column:
     """Sorts as bytes; the zero byte ends the host, so that ``net`` isn't a prefix of ``network``."""
-    return F.encode(F.concat(F.array_join(F.reverse(labels), "."), F.lit("\0"), path), "UTF-8")
+    return F.encode(F.concat(F.col(domain), F.lit("\0"), F.col(path)), "UTF-8")
 
 
 def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") -> DataFrame:
@@ -53,26 +62,31 @@ def judge_urls(pages: DataFrame, rules: DataFrame, otherwise: str = "allow") ->
     labels = F.split("host", r"\.")
     parents = F.transform(F.sequence(F.lit(1), F.least(F.size(labels), F.lit(max(depth, 1)))),
                           lambda n: F.slice(labels, -n, n))
-    urls = pages.select("host", "path").distinct().select("host", "path", F.explode(parents).alias("labels"))
+    domain = F.explode(F.transform(parents, _backwards)).alias("domain")
+    urls = pages.select("host", "path").distinct().select("host", "path", domain)
 
-    # URLs are dealt out evenly, whatever their hosts, and each share meets all rules.
-    shares = 4 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    every_share = F.explode(F.sequence(F.lit(0), F.lit(shares - 1))).alias("share")
-    key = _key(F.col("labels"), F.col("rule_path"))
-    bounds = rules.select("rule", "verdict", key.alias("key"), every_share)
+    # A domain with rules gets shares by how many of the pages are under it.
+    rules = rules.withColumn("domain", _backwards(F.col("labels")))
+    loads = staged(pages.select(domain).groupBy("domain").agg(F.count("*").alias("n")).join(rules, "domain", "left_semi"), "loads")
+    every = max(loads.agg(F.sum("n")).first()[0] or 0, 1)
+    most = 4 * int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = small(loads.select("domain", F.ceil(F.col("n") * most / every).cast("int").alias("shares")))
+    bounds = rules.join(shares, "domain").select(
+        "rule", "verdict", "domain", _key("domain", "rule_path").alias("key"),
+        F.explode(F.sequence(F.lit(0), F.col("shares") - 1)).alias("share"))
     nothing = F.lit(None).cast("string")
-    sweep = urls.select(
-        F.pmod(F.xxhash64("host", "path"), F.lit(shares)).cast("int").alias("share"),
-        _key(F.col("labels"), F.col("path")).alias("key"), F.lit(0).alias("step"), "host", "path",
+    sweep = urls.join(shares, "domain").select(
+        "domain", F.pmod(F.xxhash64("host", "path"), F.col("shares")).cast("int").alias("share"),
+        _key("domain", "path").alias("key"), F.lit(0).alias("step"), "host", "path",
         nothing.alias("rule"), nothing.alias("verdict"),
     ).unionByName(bounds.select(
-        "share", "key", F.lit(1).alias("step"), nothing.alias("host"), nothing.alias("path"), "rule", "verdict",
+        "domain", "share", "key", F.lit(1).alias("step"), nothing.alias("host"), nothing.alias("path"), "rule", "verdict",
     )).unionByName(bounds.select(
-        "share", F.concat("key", F.lit(b"\xff")).alias("key"), F.lit(-1).alias("step"),
+        "domain", "share", F.concat("key", F.lit(b"\xff")).alias("key"), F.lit(-1).alias("step"),
         nothing.alias("host"), nothing.alias("path"), nothing.alias("rule"), nothing.alias("verdict")))
     so_far = (Window.unboundedPreceding, Window.currentRow)
-    in_order = Window.partitionBy("share").orderBy("key", F.desc("step")).rowsBetween(*so_far)
-    at_depth = Window.partitionBy("share", "open").orderBy("key", F.desc("step")).rowsBetween(*so_far)
+    in_order = Window.partitionBy("domain", "share").orderBy("key", F.desc("step")).rowsBetween(*so_far)
+    at_depth = Window.partitionBy("domain", "share", "open").orderBy("key", F.desc("step")).rowsBetween(*so_far)
     pushed = F.when(F.col("rule").isNotNull(), F.struct("rule", "verdict"))
     found = (sweep.withColumn("open", F.sum("step").over(in_order))
              .withColumn("inner", F.last(pushed, ignorenulls=True).over(at_depth))
