@@ -24,9 +24,9 @@ UNDETERMINED = "und"
 SAMPLE_DOCS = 400
 DICTIONARY_BYTES = 16_000
 BLOCK_BYTES = 2_000
-#: A text of ``SURE_BYTES`` or more whose two best sizes differ by a smaller share is rejected.
+#: A text whose two best sizes differ by a smaller share is rejected.  For short texts that means equal
+#: sizes: of held-out documents, more than half of those with under 50 letters, and none with 50 to 400.
 NARROW = 0.002
-SURE_BYTES = 400
 
 _LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 
@@ -105,7 +105,7 @@ def _predicted(model: LanguageModel):
                 margin = 1 - sizes[best] / min(others) if others else 1.0
                 langs.append(best)
                 scores.append(margin)
-                rejected.append(margin < NARROW and len(letters) >= SURE_BYTES)
+                rejected.append(margin < NARROW)
             columns = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in columns), pa.array(langs, pa.string()), pa.array(scores, pa.float64()),
@@ -118,7 +118,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     Returns ``doc_id``, ``lang_pred`` (``und`` if the text is null or has no letter,
     or if nothing was learned), ``score`` (by what share the best size is below the
-    next, 0 to 1) and ``rejected``: undetermined, or long and yet as small with
+    next, 0 to 1) and ``rejected``: undetermined, or as good as equally small with
     another language.  Where sizes are equal, the language with most documents wins.
     """
     return docs.select("doc_id", "text").mapInArrow(
