@@ -103,8 +103,12 @@ def test_archives_to_a_known_trend(spark, scratch):
     _archive(f"{root}/b.tar", line(2, 2, "rain"), line(4, 4, "rain", "rain", "rain"))
     names = spark.createDataFrame([("a.tar",), ("b.tar",), ("gone.tar",)], "archive string")
     layout, as_of = tiers.TierLayout(f"{scratch}/tiers"), "2022-11-30 00:00"
-    for attempt in ("first", "again"):
-        archive_load.load_archives(names, root, f"{scratch}/{attempt}", layout, ntz_literal(as_of), utc_literal(as_of))
+    with open(f"{scratch}/manifest.txt", "w") as manifest:
+        manifest.write("# archives of the day\n a.tar\r\nb.tar\n\ngone.tar\n")
+    loads = [lambda: archive_load.load_archives(names, root, f"{scratch}/first", layout, ntz_literal(as_of), utc_literal(as_of)),
+             lambda: archive_load.main([f"{scratch}/manifest.txt", root, f"{scratch}/again", layout.root, "--as-of", as_of])]
+    for load in loads:
+        load()
         contents = tiers.tier_contents(spark, layout)
         got = {(r["tier"], r["hour_ts"].hour): r["n"] for r in contents.collect()}
         runs = {1: 1, 2: 2, 4: 3}
