@@ -28,6 +28,7 @@ CLASSES = 1 << 18
 RAREST = 8
 #: Ranked words below this occur once in all texts, so that no lines meet by them.
 TWICE = 1 << 48
+BITMAPS = ["bits0", "bits1"]
 _PLACE = ["doc_id", "line"]
 
 
@@ -41,13 +42,22 @@ def _hashed(content: Column) -> Column:
     return F.array_remove(F.array_distinct(hashes), F.xxhash64(F.lit("")))
 
 
-def _parity(words: str) -> Column:
+def _parity(words: str | Column) -> Column:
     """64 bits; each word flips the one that its hash picks, so that equal words cancel out."""
     def flip(word: Column) -> Column:
         return F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftright(word, 24).bitwiseAND(63).cast("int"))
     return F.aggregate(words, F.lit(0).cast("long"), lambda bits, word: bits.bitwiseXOR(flip(word)))
 
 
+def _bitmaps(words: str) -> list[Column]:
+    """Two parity bitmaps, each of about half the words.
+
+    In one alone, the bits of two lines of 150 words differ no more than those of similar lines may.
+    """
+    return [_parity(F.filter(words, lambda word: F.shiftright(word, 30).bitwiseAND(1) == half)).alias(name)
+            for half, name in enumerate(BITMAPS)]
+
+
 def _levels(docs: DataFrame) -> DataFrame:
     """One row: for each class of words, a number that grows with how often they occur."""
     word = F.explode(F.split("text", r"[\x20\x09-\x0D]+")).alias("word")
@@ -73,7 +83,7 @@ def _may_match(a: dict[str, Column], b: dict[str, Column], percent: int) -> Colu
     Tells by their sizes, the words from that one on, and their bitmaps.
     """
     both = a["size"] + b["size"]
-    apart = F.bit_count(a["bits"].bitwiseXOR(b["bits"]))
+    apart = sum(F.bit_count(a[bits].bitwiseXOR(b[bits])) for bits in BITMAPS)
     return (((100 + percent) * F.least(a["size"] - a["nth"], b["size"] - b["nth"]) >= percent * both)
             & (100 * F.least(a["size"], b["size"]) >= percent * F.greatest(a["size"], b["size"]))
             & ((100 + percent) * apart <= (100 - percent) * both))
@@ -120,18 +130,18 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
     words = words.withColumn("levels", levels.scalar())
     # Similar lines share a word before their last ``percent`` hundredths.
     prefix = F.expr(f"size - ({percent} * size + 99) div 100 + 1").cast("int")
-    ranked = words.select(*_PLACE, "size", _parity("words").alias("bits"), _by_rarity("words", "levels").alias("ranked"))
-    prefixes = staged(ranked.select(*_PLACE, "size", "bits", F.xxhash64("ranked").alias("mark"),
+    ranked = words.select(*_PLACE, "size", _by_rarity("words", "levels").alias("ranked"), *_bitmaps("words"))
+    prefixes = staged(ranked.select(*_PLACE, "size", *BITMAPS, F.xxhash64("ranked").alias("mark"),
                                     F.slice("ranked", 1, prefix).alias("rarest")), "prefixes")
     same_words = Window.partitionBy("mark", "size").orderBy(*_PLACE)
     equal = staged(prefixes.select(*_PLACE, F.row_number().over(same_words).alias("turn")).where("turn > 1").select(*_PLACE),
                    "equal")
     prefixes = prefixes.join(small(equal), _PLACE, "left_anti")
 
-    own = {name: F.col(name) for name in ("size", "nth", "bits")}
+    own = {name: F.col(name) for name in ("size", "nth", *BITMAPS)}
     by_word = Window.partitionBy("word").orderBy(*_PLACE)
     line = F.struct(*_PLACE, *own)
-    met_first = (prefixes.select(*_PLACE, "size", "bits", F.posexplode(F.slice("rarest", 1, RAREST)).alias("nth", "word"))
+    met_first = (prefixes.select(*_PLACE, "size", *BITMAPS, F.posexplode(F.slice("rarest", 1, RAREST)).alias("nth", "word"))
                  .where(F.col("word") >= TWICE)
                  .withColumns({"first": F.first(line).over(by_word.rowsBetween(Window.unboundedPreceding, Window.currentRow)),
                                "before": F.lag(line).over(by_word)})
@@ -144,7 +154,7 @@ def similar_lines(docs: DataFrame, percent: int = 80) -> DataFrame:
         "followers")
 
     def by_words(rows: DataFrame) -> DataFrame:
-        return rows.select(*_PLACE, "size", "bits", F.posexplode("rarest").alias("nth", "word")).where(F.col("word") >= TWICE)
+        return rows.select(*_PLACE, "size", *BITMAPS, F.posexplode("rarest").alias("nth", "word")).where(F.col("word") >= TWICE)
 
     late = by_words(prefixes.join(small(followers), _PLACE, "left_anti"))
 
