@@ -8,14 +8,25 @@ from pyspark.sql import functions as F
 from hashpulse.sources.tables import new_work_dir
 
 
+#: Whether Spark deletes what a query has shuffled as soon as the query ends.
+DROP_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
     """``rows``, written once to the shared work folder and read from there.
 
     What follows neither computes them again nor depends on the executors
-    that did.
+    that did.  So the shuffled data behind them are dropped at once; else they would
+    stay on the executors' disks until the driver happens to collect garbage.
     """
     folder = f"{new_work_dir(rows.sparkSession, purpose)}/rows"
-    rows.write.parquet(folder)
+    conf = rows.sparkSession.conf
+    before = conf.get(DROP_SHUFFLED, "false")
+    conf.set(DROP_SHUFFLED, "true")
+    try:
+        rows.write.parquet(folder)
+    finally:
+        conf.set(DROP_SHUFFLED, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
