@@ -13,7 +13,7 @@ import tarfile
 
 import pytest
 
-from hashpulse.sources import archives
+from hashpulse.sources import archives, files
 from hashpulse.sources.files import bz2_tree_lines, json_posts
 
 BIG_ID = 1576011970801303553  # above 2^53: must survive exactly
@@ -95,6 +95,24 @@ def test_bz2_tree_reads_every_file_in_place(spark, scratch):
                           ("x/2/b.json.bz2", NOTICE), ("y.json.bz2", CUT)])
 
 
+def test_files_of_any_name_and_size_are_read_alike(spark, scratch, monkeypatch):
+    """Small files one after the other, large ones by Spark; the driver holds the names of the large ones only."""
+    root = os.path.join(scratch, "a tree")
+    names = ["x y/a+b.json.bz2", "x y/100%.json.bz2", "z[1]/{c}.json.bz2", "z[1]/_hidden.json.bz2", ".old/d.json.bz2"]
+    for name in names:
+        os.makedirs(os.path.dirname(os.path.join(root, name)), exist_ok=True)
+        with open(os.path.join(root, name), "wb") as out:
+            out.write(_lines(POST, "", CUT))
+    expected = sorted((name, line) for name in names[:3] for line in (POST, "", CUT))
+    small = bz2_tree_lines(spark, root)
+    assert sorted(map(tuple, small.collect())) == expected
+    assert not small.inputFiles()
+    monkeypatch.setattr(files, "LARGE_FILE", 0)
+    large = bz2_tree_lines(spark, root, "*.{json,txt}.bz2")
+    assert sorted(map(tuple, large.collect())) == expected
+    assert len(large.inputFiles()) == 3
+
+
 def test_json_posts_keep_big_ids_and_mark_corrupt_lines(spark, scratch):
     folder = os.path.join(scratch, "json", "deep")
     os.makedirs(folder)
