@@ -125,6 +125,16 @@ def test_json_posts_keep_big_ids_and_mark_corrupt_lines(spark, scratch):
         ["17", CUT, f"[{POST}]"])
 
 
+def test_json_posts_leave_file_names_to_the_executors(spark, scratch):
+    for n in range(20):
+        os.makedirs(os.path.join(scratch, "many", str(n % 3)), exist_ok=True)
+        with open(os.path.join(scratch, "many", str(n % 3), f"{n}.jsonl"), "w") as out:
+            out.write(f"{POST}\n")
+    posts = json_posts(spark, os.path.join(scratch, "many"))
+    assert not posts.inputFiles()
+    assert [r["id"] for r in posts.collect()] == [BIG_ID] * 20
+
+
 def test_manifest_file(spark, scratch):
     path = os.path.join(scratch, "manifest.txt")
     with open(path, "w", newline="") as out:
