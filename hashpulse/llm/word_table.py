@@ -28,8 +28,6 @@ from hashpulse.llm.token_files import pack, unpack
 #: Bytes of text in a block, about, and shares of the distinct words.
 BLOCK_BYTES = 8 << 20
 SHARES = 256
-#: Distinct words that a task remembers; it starts anew when they are more.
-REMEMBERED = 400_000
 
 
 def _dealt(words: set[bytes]) -> list[list[bytes]]:
@@ -78,8 +76,6 @@ class WordEncoder:
 
     def learn(self, words: list[bytes]) -> None:
         """Encode words together, parted by a special token; those that hold it, one by one."""
-        if len(self.known) > REMEMBERED:
-            self.known.clear()
         new = [w for w in words if w not in self.known]
         mark = self.between.encode()
         plain = [w for w in new if mark and mark not in w]
@@ -97,10 +93,13 @@ class WordEncoder:
 
 def _encoded(definition: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(definition)
+        encoder, last = WordEncoder(definition), None
         for batch in batches:
             rows = []
-            for words in batch["words"]:
+            for share, words in zip(batch["share"].to_pylist(), batch["words"]):
+                if share != last:  # no word is in two shares
+                    encoder.known.clear()
+                    last = share
                 words = words.as_buffer().to_pybytes().split()
                 encoder.learn(words)
                 ids = [encoder.known[w] for w in words]
@@ -125,21 +124,22 @@ def _assembled(pieces: list[str]):
         for words in texts():
             distinct.update(words)
         lists = _dealt(distinct)
-        ids_of: dict[bytes, bytes] = {}
-        text_of: dict[bytes, str] = {}
-        for row in coded.to_pylist():
-            words = lists[row["share"]]
-            counts = unpack(row["count_control"], row["counts"], len(words)).astype(np.int64)
-            ends = np.cumsum(counts)
-            ids = unpack(row["id_control"], row["ids"], int(ends[-1]))
-            for word, start, end in zip(words, (ends - counts).tolist(), ends.tolist(), strict=True):
-                own = ids[start:end]
-                ids_of[word] = own.tobytes()
-                text_of[word] = " ".join([pieces[i] for i in own.tolist()])
-        return pa.table({
-            "doc_id": docs["doc_id"],
-            "ids": pa.array([b"".join([ids_of[w] for w in words]) for words in texts()], pa.large_binary()).cast(pa.binary()),
-            "decoded": pa.array([" ".join([t for w in words if (t := text_of[w])]) for words in texts()], pa.string())})
+        del distinct
+        # One table of words for both columns: first their ids, then the text in place of them.
+        known: dict[bytes, bytes | str] = {}
+        for share, *packed in zip(*(coded[name] for name in ("share", "count_control", "counts", "id_control", "ids"))):
+            words, lists[share.as_py()] = lists[share.as_py()], []
+            count_control, counts, id_control, ids = (x.as_py() for x in packed)
+            counts = unpack(count_control, counts, len(words)).astype(np.int64)
+            ends = 4 * np.cumsum(counts)
+            ids = unpack(id_control, ids, int(ends[-1]) // 4).tobytes()
+            for word, start, end in zip(words, (ends - 4 * counts).tolist(), ends.tolist(), strict=True):
+                known[word] = ids[start:end]
+        ids = pa.array([b"".join([known[w] for w in words]) for words in texts()], pa.large_binary()).cast(pa.binary())
+        for word, own in known.items():
+            known[word] = " ".join([pieces[i] for i in np.frombuffer(own, "<u4").tolist()])
+        decoded = pa.array([" ".join([t for w in words if (t := known[w])]) for words in texts()], pa.string())
+        return pa.table({"doc_id": docs["doc_id"], "ids": ids, "decoded": decoded})
     return run
 
 
@@ -164,7 +164,7 @@ def encode_words(docs: DataFrame, tokenizer: str) -> DataFrame:
     kind = docs.schema["doc_id"].dataType.simpleString()
     dealt = docs.select(block, "doc_id", "text").mapInArrow(
         _compressed, f"block long, doc_id {kind}, text binary").repartition(blocks, "block")
-    coded = (dealt.mapInArrow(_listed, "block long, share int, words binary").repartition("share")
+    coded = (dealt.mapInArrow(_listed, "block long, share int, words binary").repartition("share").sortWithinPartitions("share")
              .mapInArrow(_encoded(definition),
                          "block long, share int, count_control binary, counts binary, id_control binary, ids binary"))
     return dealt.groupBy("block").cogroup(coded.groupBy("block")).applyInArrow(
