@@ -12,7 +12,7 @@ from hashpulse.sources.tables import new_work_dir
 DROP_SHUFFLED = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def staged(rows: DataFrame, purpose: str) -> DataFrame:
+def staged(rows: DataFrame, purpose: str, codec: str = "snappy") -> DataFrame:
     """``rows``, written once to the shared work folder and read from there.
 
     What follows neither computes them again nor depends on the executors
@@ -24,7 +24,7 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     before = conf.get(DROP_SHUFFLED, "false")
     conf.set(DROP_SHUFFLED, "true")
     try:
-        rows.write.parquet(folder)
+        rows.write.option("compression", codec).parquet(folder)
     finally:
         conf.set(DROP_SHUFFLED, before)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)

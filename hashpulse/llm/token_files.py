@@ -25,6 +25,9 @@ from pyspark.sql import functions as F
 from hashpulse.llm.staging import staged
 from hashpulse.llm.wordwise import WordwiseEncoder
 
+#: Spark's default hardly makes packed numbers smaller; this one takes two fifths off.
+CODEC = "zstd"
+
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 #: The lengths of the four numbers that a control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -111,14 +114,15 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) ->
     shared = spark.sparkContext.broadcast(encoder)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Encoding takes longest by far, so ids are kept; they are counted, put in order and ranked in place of the texts.
-    ids = staged(texts.mapInArrow(_encoded(shared, end), "doc_id long, n_tokens long, control binary, data binary"), "ids")
+    ids = staged(texts.mapInArrow(_encoded(shared, end), "doc_id long, n_tokens long, control binary, data binary"),
+                 "ids", CODEC)
     ranked = (ids.mapInArrow(_counted(encoder.size), "id long, n long").groupBy("id")
               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").select("id").toPandas()["id"].to_numpy(np.int64))
     rank_of = np.zeros(encoder.size, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
     spark.createDataFrame([(ranked.astype("<u4").tobytes(),)], "ids binary").coalesce(1).write.parquet(f"{folder}/ranks")
     (ids.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_ranked(rank_of), _ROW_SQL).write.parquet(f"{folder}/documents"))
+     .mapInArrow(_ranked(rank_of), _ROW_SQL).write.option("compression", CODEC).parquet(f"{folder}/documents"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:

@@ -50,9 +50,10 @@ class WordwiseEncoder:
     def _learn(self, words: list[str]) -> None:
         """Encode words together, each behind a blank, and part the ids where a token begins with one."""
         ids = self._ids(" " + " ".join(words))
-        starts = np.flatnonzero(self.begins_with_blank[ids])
-        for word, part in zip(words, np.split(ids, starts[1:]), strict=True):
-            self.known[word] = part.tobytes()
+        starts = (4 * np.flatnonzero(self.begins_with_blank[ids])).tolist()
+        packed = ids.tobytes()
+        for word, start, end in zip(words, starts, [*starts[1:], len(packed)], strict=True):
+            self.known[word] = packed[start:end]
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of ``tokenizer.encode(text, add_special_tokens=False)``."""
