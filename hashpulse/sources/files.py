@@ -13,7 +13,6 @@ import io
 import re
 from fnmatch import fnmatchcase
 
-import pandas as pd
 import pyarrow as pa
 import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
@@ -28,6 +27,7 @@ LARGE_FILE = 16 << 20
 #: So are files with these endings, which it decompresses.
 CODED = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
 BATCH_BYTES = 4 << 20
+BATCH_FILES = 10_000
 BOM = b"\xef\xbb\xbf"
 
 
@@ -53,23 +53,31 @@ def _choices(pattern: str) -> list[str]:
 
 
 def _list_folders(root: str, pattern: str):
-    """Per-partition function: the folders (ending with ``/``) and matching files directly in each folder."""
+    """Per-partition function: the folders (ending with ``/``) and matching files directly in each folder.
+
+    Most folders hold a few files only, so a batch has the contents of many.
+    """
     patterns = _choices(pattern)
 
     def run(batches):
         store, top = _store(root)
+        paths, sizes = [], []
         for folders in batches:
-            for folder in folders["path"]:
-                found = store.get_file_info(pafs.FileSelector(f"{top}/{folder}"))
-                rows = []
-                for entry in found:
-                    if _hidden(entry.base_name):
+            for folder in folders.column("path").to_pylist():
+                for entry in store.get_file_info(pafs.FileSelector(f"{top}/{folder}")):
+                    name = entry.base_name
+                    if _hidden(name):
                         continue
                     if entry.type == pafs.FileType.Directory:
-                        rows.append((f"{folder}{entry.base_name}/", 0))
-                    elif any(fnmatchcase(entry.base_name, one) for one in patterns):
-                        rows.append((f"{folder}{entry.base_name}", entry.size))
-                yield pd.DataFrame(rows, columns=["path", "size"]).astype({"path": object, "size": "int64"})
+                        paths.append(f"{folder}{name}/")
+                        sizes.append(0)
+                    elif any(fnmatchcase(name, one) for one in patterns):
+                        paths.append(f"{folder}{name}")
+                        sizes.append(entry.size)
+                if len(paths) >= BATCH_FILES:
+                    yield pa.record_batch([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "size"])
+                    paths, sizes = [], []
+        yield pa.record_batch([pa.array(paths, pa.string()), pa.array(sizes, pa.int64())], ["path", "size"])
     return run
 
 
@@ -79,7 +87,7 @@ def _files(spark: SparkSession, root: str, pattern: str) -> DataFrame:
     while count := folders.count():
         tasks = min(count, 4 * spark.sparkContext.defaultParallelism)
         found = checkpoint(folders.select("path").repartition(tasks)
-                           .mapInPandas(_list_folders(root, pattern), "path string, size long"))
+                           .mapInArrow(_list_folders(root, pattern), "path string, size long"))
         folders, here = found.where(F.col("path").endswith("/")), found.where(~F.col("path").endswith("/"))
         files = here if files is None else files.union(here)
     return files
@@ -182,10 +190,8 @@ def json_posts(spark: SparkSession, path: str, corrupt_column: str = "corrupt",
                             F.col("entities.hashtags").alias("hashtags"), corrupt_column)
     lines = _tree_lines(spark, path, "*").select(F.col("line").alias("value")).where(~F.col("value").rlike("^\\s*$"))
     is_object = F.expr("json_object_keys(value)").isNotNull()
-    post = F.from_json("value", POST_FIELDS)
-    return lines.select(
-        F.when(is_object, post["id"]).alias("id"),
-        F.when(is_object, post["created_at"]).alias("created_at"),
-        F.when(is_object, post["lang"]).alias("lang"),
-        F.when(is_object, post["entities"]["hashtags"]).alias("hashtags"),
-        F.when(~is_object, F.col("value")).alias(corrupt_column))
+    # The post is a column of its own, so that a line is parsed once and not for each field.
+    parsed = lines.select(F.when(is_object, F.from_json("value", POST_FIELDS)).alias("post"),
+                          F.when(~is_object, F.col("value")).alias(corrupt_column))
+    return parsed.select("post.id", "post.created_at", "post.lang", F.col("post.entities.hashtags").alias("hashtags"),
+                         corrupt_column)

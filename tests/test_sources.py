@@ -11,6 +11,7 @@ import json
 import os
 import tarfile
 
+import pyarrow as pa
 import pytest
 
 from hashpulse.sources import archives, files
@@ -135,6 +136,27 @@ def test_json_posts_leave_file_names_to_the_executors(spark, scratch):
     assert [r["id"] for r in posts.collect()] == [BIG_ID] * 20
 
 
+def test_folders_with_few_files_are_listed_in_one_batch(scratch):
+    names = [f"{n}/" for n in range(30)]
+    for name in names:
+        os.makedirs(os.path.join(scratch, "folders", name, "deeper"))
+        with open(os.path.join(scratch, "folders", name, "a.jsonl"), "wb") as out:
+            out.write(b"{}\n")
+    folders = pa.record_batch([pa.array(names)], ["path"])
+    found = list(files._list_folders(os.path.join(scratch, "folders"), "*.jsonl")(iter([folders])))
+    assert len(found) == 1
+    assert sorted(map(tuple, (row.values() for row in found[0].to_pylist()))) == sorted(
+        [(f"{name}a.jsonl", 3) for name in names] + [(f"{name}deeper/", 0) for name in names])
+
+
+def test_json_posts_parse_each_line_once(spark, scratch):
+    os.makedirs(os.path.join(scratch, "once"))
+    with open(os.path.join(scratch, "once", "a.jsonl"), "w") as out:
+        out.write(f"{POST}\n")
+    plan = json_posts(spark, os.path.join(scratch, "once"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") == 1
+
+
 def test_manifest_file(spark, scratch):
     path = os.path.join(scratch, "manifest.txt")
     with open(path, "w", newline="") as out:
