@@ -1,7 +1,7 @@
 """Daily archives: tar files whose members are bz2-compressed JSON-lines files.
 
 A manifest names the archives to load, one per line.  Unpacking runs on
-the executors: one task per archive lists its members from the tar headers,
+the executors: tasks list the archives' members from the tar headers,
 then the members are spread over tasks, and each task streams its members
 through a bz2 decoder straight from the archive file (opened through
 Arrow's filesystem layer: local disk, HDFS or object stores alike), yielding
@@ -25,10 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hashpulse.sources.schema import POST_FIELDS
+from hashpulse.sources.tables import checkpoint
 
 UNPACKED_DDL = "kind string, archive string, member string, line_no bigint, line string"
 MEMBER_SUFFIX = ".json.bz2"
 BATCH_ROWS = 4096
+#: Compressed bytes that one task reads.
+TASK_BYTES = 32 << 20
 
 
 def manifest_archives(manifest: DataFrame, column: str = "entry") -> DataFrame:
@@ -147,19 +150,19 @@ def unpack_archives(archives: DataFrame, root: str, batch_rows: int = BATCH_ROWS
     decompress to its end, with the number of its last good line (0 for none).
     A store that cannot be read fails the job.
 
-    Two steps: one task per archive lists its members (headers only), then
-    the members are spread over tasks and decompressed, so an archive that
-    holds a large share of the data is split across many tasks instead of
-    landing in one.
+    Two steps: the archives' members are listed (headers only), then they are
+    spread over tasks and decompressed, so an archive that holds a large share
+    of the data is split across many tasks instead of landing in one.  The
+    number of tasks follows the bytes to read, not the number of archives, as
+    thousands of small archives would otherwise cost mostly the start of tasks.
     """
-    spark = archives.sparkSession
-    count = archives.count()
-    members = (archives.repartitionByRange(max(count, 1), "archive")
-               .mapInPandas(_list_members(root), MEMBER_DDL))
-    tasks = max(count, spark.sparkContext.defaultParallelism * 4)
-    lines = members.repartition(tasks, "member").mapInPandas(
-        _read_members(root, batch_rows), UNPACKED_DDL)
-    return lines
+    least = 4 * archives.sparkSession.sparkContext.defaultParallelism
+    listing = max(min(archives.count(), least), 1)
+    members = checkpoint(archives.repartition(listing).mapInPandas(_list_members(root), MEMBER_DDL))
+    size = members.agg(F.sum("size")).first()[0] or 0
+    tasks = max(least, size // TASK_BYTES)
+    return (members.repartition(tasks, "member").sortWithinPartitions("archive", "offset")
+            .mapInPandas(_read_members(root, batch_rows), UNPACKED_DDL))
 
 
 DELETION_DDL = "delete struct<status:struct<id:bigint>>"
@@ -174,13 +177,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     or empty lines), or stays ``missing_archive`` / ``unreadable_member``.
     ``deleted_id`` is the post that a line asks to delete, if it does.
     """
+    # Columns of their own, so that a line is parsed once and not for each use.
     keys = F.expr("json_object_keys(line)")
+    lines = lines.withColumns({"keys": keys, "parsed": F.when(keys.isNotNull(), F.from_json("line", POST_FIELDS))})
+    keys, parsed = F.col("keys"), F.col("parsed")
     is_post = F.array_contains(keys, "id") & F.array_contains(keys, "created_at")
     kind = (F.when(F.col("kind") != "line", F.col("kind"))
             .when(keys.isNull(), F.lit("quarantine"))
             .when(is_post, F.lit("post"))
             .otherwise(F.lit("notice")))
-    parsed = F.from_json("line", POST_FIELDS)
     deletion = F.when(keys.isNotNull() & F.col("line").contains('"delete"'), F.from_json("line", DELETION_DDL))
     return lines.select(
         kind.alias("kind"), "archive", "member", "line_no", "line",

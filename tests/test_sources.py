@@ -179,3 +179,22 @@ def test_unreadable_store_fails_instead_of_reporting_missing_archives(spark, scr
     names = spark.createDataFrame([("a.tar",)], "archive string")
     with pytest.raises(Exception):
         archives.unpack_archives(names, scratch).collect()
+
+
+def test_tasks_follow_the_bytes_and_not_the_number_of_archives(spark, scratch):
+    _build(f"{scratch}/few-bytes")
+    most = 4 * spark.sparkContext.defaultParallelism
+    names = spark.createDataFrame([("a.tar",), *((f"gone-{n}.tar",) for n in range(most))], "archive string")
+    unpacked = archives.unpack_archives(names, f"{scratch}/few-bytes")
+    assert unpacked.rdd.getNumPartitions() == most
+    assert unpacked.where("kind = 'missing_archive'").count() == most
+
+
+def test_archive_lines_are_parsed_once_for_all_fields(spark):
+    lines = spark.createDataFrame([("line", "a.tar", "a.tar/1", 1, POST), ("line", "a.tar", "a.tar/1", 2, CUT)],
+                                  archives.UNPACKED_DDL)
+    sorted_out = archives.classify_lines(lines)
+    plan = sorted_out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(") <= 2  # the post's fields, and what a notice deletes
+    assert [(r["kind"], r["id"]) for r in sorted_out.orderBy("line_no").collect()] == [
+        ("post", BIG_ID), ("quarantine", None)]
