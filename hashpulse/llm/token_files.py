@@ -24,24 +24,29 @@ from pyspark.sql import functions as F
 
 from hashpulse.llm.staging import staged
 from hashpulse.llm.wordwise import WordwiseEncoder
+from hashpulse.llm.words import slices
 
 #: Spark's default hardly makes packed numbers smaller; this one takes two fifths off.
 CODEC = "zstd"
 
+#: Texts are encoded in slices of about this many bytes; longer ones repeat more words.
+SLICE_BYTES = 16 << 20
+
 _MASKS = np.array([0, 0xFF, 0xFFFF, 0xFFFFFF, 0xFFFFFFFF], np.uint32)
 #: The lengths of the four numbers that a control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
+#: Which of its four bytes a number keeps, by how many it has besides the first.
+_USED = np.tri(4, dtype=bool)
 
 
 def pack(numbers: np.ndarray) -> tuple[bytes, bytes]:
     """Control and data bytes of unsigned 32-bit numbers."""
-    numbers = numbers.astype("<u4")
-    extra = (numbers > 0xFF).astype(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
+    numbers = numbers.astype("<u4", copy=False)
+    extra = (numbers > 0xFF).view(np.uint8) + (numbers > 0xFFFF) + (numbers > 0xFFFFFF)
     fours = np.zeros((len(numbers) + 3) // 4 * 4, np.uint8)
     fours[:len(numbers)] = extra
     control = (fours.reshape(-1, 4) << np.array([0, 2, 4, 6], np.uint8)).sum(axis=1, dtype=np.uint8)
-    used = np.arange(4) <= extra[:, None]
-    return control.tobytes(), numbers.view(np.uint8).reshape(-1, 4)[used].tobytes()
+    return control.tobytes(), np.compress(_USED[extra].ravel(), numbers.view(np.uint8)).tobytes()
 
 
 def unpack(control: bytes, data: bytes, n: int) -> np.ndarray:
@@ -57,40 +62,38 @@ def _encoded(shared: Broadcast, end: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder: WordwiseEncoder = shared.value
         for batch in batches:
-            ids = [np.append(encoder.encode(text.as_py() or ""), end) for text in batch["text"]]
-            packed = [pack(x) for x in ids]
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], pa.array([len(x) for x in ids], pa.int64()),
-                 *(pa.array([x[i] for x in packed], pa.binary()) for i in (0, 1))],
-                ["doc_id", "n_tokens", "control", "data"])
+            for start, stop in slices(batch["text"], SLICE_BYTES):
+                some = batch.slice(start, stop - start)
+                ids, first = encoder.encode_all(some["text"])
+                ids = np.insert(ids, first[1:], end)
+                places = encoder.kind.itemsize * (first + np.arange(len(first)))
+                packed = pa.Array.from_buffers(
+                    pa.binary(), len(some), [None, pa.py_buffer(places.astype(np.int32)), pa.py_buffer(ids)])
+                yield pa.RecordBatch.from_arrays([some["doc_id"], packed], ["doc_id", "ids"])
     return run
 
 
-def _numbers(batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    """The numbers of each row."""
-    for control, data, n in zip(batch["control"], batch["data"], batch["n_tokens"].to_pylist()):
-        yield unpack(control.as_py(), data.as_py(), n)
-
-
-def _counted(size: int):
+def _counted(size: int, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(size, np.int64)
         for batch in batches:
-            for ids in _numbers(batch):
-                counts += np.bincount(ids, minlength=size)
+            for start, stop in slices(batch["ids"]):
+                ids = b"".join(batch["ids"].slice(start, stop - start).to_pylist())
+                counts += np.bincount(np.frombuffer(ids, kind), minlength=size)
         ids = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts[ids])], ["id", "n"])
     return run
 
 
-def _ranked(rank_of: np.ndarray):
+def _ranked(rank_of: np.ndarray, kind: np.dtype):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, offset = TaskContext.get().partitionId(), 0
         for batch in batches:
             rows = []
-            for doc_id, ids in zip(batch["doc_id"].to_pylist(), _numbers(batch)):
-                rows.append((part, doc_id, offset, len(ids), *pack(rank_of[ids])))
-                offset += len(ids)
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), batch["ids"]):
+                ranks = rank_of[np.frombuffer(ids.as_buffer(), kind)]
+                rows.append((part, doc_id, offset, len(ranks), *pack(ranks)))
+                offset += len(ranks)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(column, field.type) for column, field in zip(zip(*rows), _ROW)], schema=_ROW)
     return run
@@ -114,15 +117,14 @@ def write_tokens(docs: DataFrame, folder: str, tokenizer: str, end: int = 0) ->
     shared = spark.sparkContext.broadcast(encoder)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Encoding takes longest by far, so ids are kept; they are counted, put in order and ranked in place of the texts.
-    ids = staged(texts.mapInArrow(_encoded(shared, end), "doc_id long, n_tokens long, control binary, data binary"),
-                 "ids", CODEC)
-    ranked = (ids.mapInArrow(_counted(encoder.size), "id long, n long").groupBy("id")
+    ids = staged(texts.mapInArrow(_encoded(shared, end), "doc_id long, ids binary"), "ids", CODEC)
+    ranked = (ids.mapInArrow(_counted(encoder.size, encoder.kind), "id long, n long").groupBy("id")
               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "id").select("id").toPandas()["id"].to_numpy(np.int64))
     rank_of = np.zeros(encoder.size, np.uint32)
     rank_of[ranked] = np.arange(len(ranked))
     spark.createDataFrame([(ranked.astype("<u4").tobytes(),)], "ids binary").coalesce(1).write.parquet(f"{folder}/ranks")
     (ids.repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(_ranked(rank_of), _ROW_SQL).write.option("compression", CODEC).parquet(f"{folder}/documents"))
+     .mapInArrow(_ranked(rank_of, encoder.kind), _ROW_SQL).write.option("compression", CODEC).parquet(f"{folder}/documents"))
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
